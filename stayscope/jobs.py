@@ -8,11 +8,17 @@ purpose is to publish a table, writes it below the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayscope.plans import marts, models, staging
+from stayscope.operators.quality import run_checks
+from stayscope.plans.checks import DECLARED_CHECKS
+from stayscope.plans import analytics, history, marts, models, reports, staging
 from stayscope.session import new_warehouse
 from stayscope.sources.tables import publish, read_table
+from stayscope.sources.versions import VersionedTable
 
 
 # ---------------------------------------------------------------- building blocks
@@ -143,3 +149,284 @@ def property_type_monthly_mart(spark: SparkSession, source_dir: str) -> DataFram
 def host_neighbourhood_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the host-by-area mart."""
     return _publish(spark, marts.host_mart(listing_fact(spark, source_dir)), "gold", "dm_host_neighbourhood")
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the monthly revenue totals of the three marts built from one fact."""
+    fact = listing_fact(spark, source_dir)
+    return marts.revenue_reconciliation(marts.neighbourhood_mart(fact), marts.property_type_mart(fact), marts.host_mart(fact))
+
+
+# ---------------------------------------------------------------- market reports
+
+
+def fact_with_previous_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with each listing's price and review count from the calendar month before.
+
+    The previous values come from a window over each listing's own months,
+    before the lookups are joined, so no second join of large tables is
+    needed.
+    """
+    values = ["price_per_night", "number_of_reviews"]
+    months = analytics.with_previous_listing_month(listing_months(spark, source_dir), values)
+    return models.listing_fact(
+        models.with_revenue(months),
+        staged_suburbs(spark, source_dir),
+        lga_profile(spark, source_dir),
+        keep=tuple(f"prev_{v}" for v in values),
+    )
+
+
+def lga_month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lga_month_over_month_growth(marts.neighbourhood_mart(listing_fact(spark, source_dir)))
+
+
+def occupancy_by_area_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.occupancy_by_area(listing_fact(spark, source_dir))
+
+
+def top_occupancy_areas(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return analytics.top_occupancy_areas(analytics.occupancy_by_area(listing_fact(spark, source_dir)), k)
+
+
+def property_type_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.property_type_trends(listing_fact(spark, source_dir))
+
+
+def fastest_price_growth_types(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return analytics.fastest_price_growth_types(listing_fact(spark, source_dir), k)
+
+
+def host_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.host_performance(months_with_revenue(spark, source_dir))
+
+
+def host_revenue_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.host_revenue_consistency(months_with_revenue(spark, source_dir))
+
+
+def area_demographics_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.area_demographics_rollup(listing_fact(spark, source_dir))
+
+
+def price_census_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.price_census_correlation(listing_fact(spark, source_dir))
+
+
+def review_score_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_score_trend(listing_fact(spark, source_dir))
+
+
+def approx_median_price_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_median_price_by_lga(listing_fact(spark, source_dir))
+
+
+def approx_distinct_hosts_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_hosts_by_lga(listing_fact(spark, source_dir))
+
+
+def approx_price_quantiles_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_price_quantiles_city(listing_months(spark, source_dir))
+
+
+def monthly_city_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_city_summary(months_with_revenue(spark, source_dir))
+
+
+def room_type_mix_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.room_type_mix_by_lga(listing_fact(spark, source_dir))
+
+
+def price_change_rate_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.price_change_rate_by_area(fact_with_previous_month(spark, source_dir))
+
+
+def review_activity_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_activity_growth(fact_with_previous_month(spark, source_dir))
+
+
+def host_concentration_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.host_concentration_by_lga(listing_fact(spark, source_dir))
+
+
+def host_portfolio_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.host_portfolio_monthly(listing_months(spark, source_dir))
+
+
+def superhost_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.superhost_status_changes(listing_months(spark, source_dir))
+
+
+def price_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.price_band_distribution(listing_fact(spark, source_dir))
+
+
+def lga_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lga_price_percentiles(listing_fact(spark, source_dir))
+
+
+def price_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.price_outlier_flags(listing_fact(spark, source_dir))
+
+
+def month_bounds(months: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last month of the data: one aggregated row to the driver."""
+    row = months.agg(F.min("month_year"), F.max("month_year")).collect()[0]
+    return row[0], row[1]
+
+
+def listing_churn_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn for every month after the first month of data, through the last."""
+    first, last = month_bounds(staged_listings(spark, source_dir).select("month_year"))
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    second = (dt.date(first.year + (first.month // 12), first.month % 12 + 1, 1))
+    return analytics.listing_churn_by_lga(listing_fact(spark, source_dir), second.isoformat(), last.isoformat())
+
+
+def listing_presence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.listing_presence_gaps(listing_months(spark, source_dir))
+
+
+# ---------------------------------------------------------------- checks and load reports
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_key_report(staged_listings(spark, source_dir))
+
+
+def duplicate_scrape_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_scrape_report(read_table(spark, source_dir, "listing_scrapes"))
+
+
+def null_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.null_value_report(staged_listings(spark, source_dir))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_arrival_report(read_table(spark, source_dir, "listing_scrapes"))
+
+
+def unmapped_suburb_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unmapped_suburb_report(listing_months(spark, source_dir), staged_suburbs(spark, source_dir))
+
+
+def ambiguous_suburb_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.ambiguous_suburb_mapping(staged_suburbs(spark, source_dir))
+
+
+def census_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.census_coverage_gaps(
+        read_table(spark, source_dir, "lga_codes"),
+        read_table(spark, source_dir, "census_g01"),
+        read_table(spark, source_dir, "census_g02"),
+    )
+
+
+def model_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {
+        "stg_listings": staged_listings(spark, source_dir),
+        "stg_census": staged_census(spark, source_dir),
+        "stg_lga_codes": staged_codes(spark, source_dir),
+        "stg_lga_suburb": staged_suburbs(spark, source_dir),
+        "dim_lga_profile": lga_profile(spark, source_dir),
+        "dim_listings": models.listing_dimension(listing_months(spark, source_dir)),
+        "fact": listing_fact(spark, source_dir),
+    }
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the declared checks and store the report as a gold table."""
+    report = run_checks(model_tables(spark, source_dir), DECLARED_CHECKS)
+    return _publish(spark, report, "gold", "quality_report")
+
+
+def quarantine_bad_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean rows to silver and flagged rows with reasons to a quarantine table; return the flagged."""
+    raw = read_table(spark, source_dir, "listing_scrapes")
+    clean, held = reports.quarantine_split(raw, staging.staged_listing_columns(raw), staged_suburbs(spark, source_dir))
+    root = new_warehouse(spark, "quarantine")
+    publish(clean, root, "silver", "stg_listings_clean")
+    return publish(held, root, "silver", "listings_quarantine")
+
+
+# ---------------------------------------------------------------- histories
+
+LISTING_HISTORY_COLUMNS = (
+    "listing_id", "month_year", "price_per_night", "review_scores_rating", "room_type",
+    "scd_id", "updated_at", "valid_from", "valid_to",
+)
+
+
+def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.listing_history_backfill(listing_months(spark, source_dir))
+
+
+def listing_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the listing history in one pass and write it as a new table version."""
+    table = VersionedTable(spark, new_warehouse(spark, "listing_history") + "/silver/listings_snapshot")
+    return table.write(listing_history(spark, source_dir), note="backfill")
+
+
+def listing_history_monthly_apply(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Build the listing history month by month, one table version per merge step.
+
+    Passing the ``table_root`` of an interrupted run resumes it from its
+    newest complete version.
+    """
+    months = listing_months(spark, source_dir)
+    root = table_root or new_warehouse(spark, "listing_history") + "/silver/listings_snapshot"
+    month_list = [r[0] for r in months.select("month_year").distinct().orderBy("month_year").collect() if r[0]]
+    return history.listing_history_monthly(months, VersionedTable(spark, root), month_list)
+
+
+def scd2_merge_step(
+    spark: SparkSession,
+    source_dir: str,
+    history_through: str = "2020-12-01",
+    batch_month: str = "2021-01-01",
+    as_of: str = "2021-01-01 00:00:00",
+) -> DataFrame:
+    """Apply one month's listing-months to the history built through the month before."""
+    months = listing_months(spark, source_dir)
+    table = VersionedTable(spark, new_warehouse(spark, "listing_merge") + "/silver/listings_snapshot")
+    before = table.write(
+        history.listing_history_backfill(months.where(F.col("month_year") <= F.lit(history_through).cast("date"))),
+        note="history",
+    )
+    batch = months.where(F.col("month_year") == F.lit(batch_month).cast("date")).select(*staging.STAGED_LISTING_COLUMNS)
+    from stayscope.operators import scd2
+
+    after = table.write(scd2.merge(before, batch, history.LISTING_KEY, history.LISTING_CHECKED, as_of), note=as_of)
+    return after.select(
+        "listing_id", "month_year", "price_per_night", "review_scores_rating", "room_type", "number_of_reviews",
+        "scd_id", "updated_at", "valid_from", "valid_to",
+    )
+
+
+def census_history_snapshot(spark: SparkSession, source_dir: str, as_of: str = "2021-05-01 00:00:00") -> DataFrame:
+    """Snapshot the staged census into its history table and return the history."""
+    table = VersionedTable(spark, new_warehouse(spark, "census_history") + "/silver/census_snapshot")
+    return table.write(history.census_snapshot(table.latest(), staged_census(spark, source_dir), as_of), note=as_of)
+
+
+def suburb_history_snapshot(spark: SparkSession, source_dir: str, as_of: str = "2021-05-01 00:00:00") -> DataFrame:
+    """Snapshot the suburb map; suburbs that cannot be keyed go to a quarantine table."""
+    root = new_warehouse(spark, "suburb_history")
+    accepted, rejected = history.split_suburb_batch(staged_suburbs(spark, source_dir))
+    publish(rejected, root, "silver", "lga_suburb_rejected")
+    table = VersionedTable(spark, root + "/silver/lga_suburb_snapshot")
+    return table.write(history.suburb_snapshot(table.latest(), accepted, as_of), note=as_of)
+
+
+def listing_version_as_of(spark: SparkSession, source_dir: str, t: str = "2020-10-01 00:00:00") -> DataFrame:
+    return history.listing_version_as_of(listing_history(spark, source_dir), t)
+
+
+def point_in_time_listing_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    months = listing_months(spark, source_dir)
+    return history.point_in_time_join(months, history.listing_history_backfill(months))
+
+
+def listing_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.listing_price_changes(listing_history(spark, source_dir))

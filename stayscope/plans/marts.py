@@ -109,3 +109,25 @@ def host_mart(fact: DataFrame) -> DataFrame:
             F.when(F.col("host_id").isNotNull(), F.col("total_estimated_revenue")).cast("decimal(38,2)"),
         )
     )
+
+
+def revenue_reconciliation(neighbourhood: DataFrame, property_types: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Monthly revenue totals of the three marts side by side, and whether they agree.
+
+    The marts are tiny (groups, not listings), so the three monthly totals
+    are joined on the month.
+    """
+    totals = [
+        neighbourhood.groupBy("month_year").agg(
+            F.sum("total_estimated_revenue").cast("decimal(38,2)").alias("neighbourhood_total")
+        ),
+        property_types.groupBy("month_year").agg(F.sum("total_revenue").cast("decimal(38,2)").alias("property_total")),
+        hosts.groupBy("month_year").agg(
+            F.sum("total_estimated_revenue").cast("decimal(38,2)").alias("host_total")
+        ),
+    ]
+    joined = totals[0].join(totals[1], "month_year", "full_outer").join(totals[2], "month_year", "full_outer")
+    agree = F.col("neighbourhood_total").eqNullSafe(F.col("property_total")) & F.col("property_total").eqNullSafe(
+        F.col("host_total")
+    )
+    return joined.select("month_year", "neighbourhood_total", "property_total", "host_total", agree.alias("agree"))

@@ -116,12 +116,18 @@ def lga_profile(codes: DataFrame, census: DataFrame) -> DataFrame:
     return codes.join(measures, "lga_code", "left").select(*PROFILE_COLUMNS)
 
 
-def listing_fact(months_with_revenue: DataFrame, suburbs: DataFrame, profile: DataFrame) -> DataFrame:
+def listing_fact(
+    months_with_revenue: DataFrame,
+    suburbs: DataFrame,
+    profile: DataFrame,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Listing-months mapped through their suburb to an LGA and its census profile.
 
     Inner joins: listings with a NULL or unmapped suburb, or whose area has
     no profile row, drop out; a suburb mapped to two areas, or a repeated
-    profile code, multiplies rows, exactly as the lookups say.
+    profile code, multiplies rows, exactly as the lookups say. Columns named
+    in ``keep`` are carried through after the fact's own columns.
     """
     suburb_map = suburbs.where(F.col("suburb_name").isNotNull() & F.col("lga_name").isNotNull()).select(
         "suburb_name", "lga_name"
@@ -134,4 +140,4 @@ def listing_fact(months_with_revenue: DataFrame, suburbs: DataFrame, profile: Da
         "pop_age_25_34",
     ).where(F.col("lga_key").isNotNull())
     mapped = months_with_revenue.join(suburb_map, "suburb_name", "inner")
-    return mapped.join(areas, mapped["lga_name"] == areas["lga_key"], "inner").select(*FACT_COLUMNS)
+    return mapped.join(areas, mapped["lga_name"] == areas["lga_key"], "inner").select(*FACT_COLUMNS, *keep)
