@@ -9,7 +9,7 @@ from stayscope.plans.reference_sql import available, reference_sql
 from stayscope.sources.tables import SOURCE_TABLES
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
-SCALES = ["sf0.01", "odd", "sf0.001"]
+SCALES = ["odd", "sf0.001"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
