@@ -70,8 +70,8 @@ def parse_money(c: Column | str) -> Column:
     Every ``$`` and ``,`` is removed; a number rounds half up to cents and
     anything else (empty, a lone ``$``, words) is NULL.
     """
-    stripped = F.translate(null_if_token(c), "$,", "")
-    return _try_cast(stripped, "decimal(18,2)")
+    # No null token reads as a number, so the cast alone turns them into NULL.
+    return _try_cast(F.translate(_col(c), "$,", ""), "decimal(18,2)")
 
 
 def _try_cast(c: Column, type_name: str) -> Column:
@@ -80,13 +80,13 @@ def _try_cast(c: Column, type_name: str) -> Column:
 
 def parse_whole_number(c: Column | str) -> Column:
     """Integer text as ``int``; ``3.0`` reads as 3, a fraction or junk is NULL."""
-    value = _try_cast(null_if_token(c), "decimal(38,10)")
+    value = _try_cast(_col(c), "decimal(38,10)")
     return F.when(value == F.floor(value), _try_cast(value, "int"))
 
 
 def parse_cents(c: Column | str) -> Column:
     """Numeric text rounded half up to cents, ``decimal(18,2)``; junk is NULL."""
-    return _try_cast(null_if_token(c), "decimal(18,2)")
+    return _try_cast(_col(c), "decimal(18,2)")
 
 
 def parse_scrape_date(c: Column | str) -> Column:
@@ -97,7 +97,8 @@ def parse_scrape_date(c: Column | str) -> Column:
     then day-first ``d/M/yyyy``. Anything else, ``31/02/2020`` included, is
     NULL.
     """
-    c = null_if_token(c)
+    # Null tokens match none of the patterns, so they come out NULL too.
+    c = _col(c)
     return F.coalesce(
         F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd")),
         F.when(c.rlike(ISO_TIMESTAMP), F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))),
@@ -110,10 +111,11 @@ def source_month(c: Column | str) -> Column:
 
     ``listings/05_2020_r2.csv`` gives 2020-05-01.
     """
-    base = F.regexp_extract(_col(c), r"([^/\\]*)$", 1)
-    month = F.regexp_extract(base, SOURCE_MONTH, 1)
-    year = F.regexp_extract(base, SOURCE_MONTH, 2)
-    return F.try_to_date(F.concat_ws("-", year, month, F.lit("01")), "yyyy-MM-dd")
+    base = F.substring_index(_col(c), "/", -1)
+    month = F.substring(base, 1, 2).try_cast("int")
+    year = F.substring(base, 4, 4).try_cast("int")
+    named = base.rlike(SOURCE_MONTH) & month.between(1, 12) & (year >= 1)
+    return F.when(named, F.make_date(year, month, F.lit(1)))
 
 
 def is_active(c: Column | str) -> Column:

@@ -1,10 +1,10 @@
-"""Keep one row per key: the greatest by a fixed, total ordering."""
+"""Keep one row per key: the first by a fixed, total ordering."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,21 +12,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """One row per ``keys``: the row that sorts first by ``order`` descending, NULLs last.
 
     Columns not named in ``order`` break remaining ties in the frame's column
-    order, so the choice never depends on how rows arrive. Exact repeats
-    collapse to one row.
+    order, so the choice never depends on how rows arrive; exact repeats
+    collapse to one row. Text compares by code point (Spark orders strings
+    by their UTF-8 bytes).
 
-    This is a grouped ``max`` of a struct, not a window: Spark compares
-    structs field by field with NULL below any value (so descending puts
-    NULLs last) and strings by code point, and the aggregate runs partially on
-    the map side before the shuffle on ``keys``, so repeated rows never cross
-    the network. Keys here are listing-level, so no group is large.
+    Rows are shuffled once on ``keys`` and sorted within each key; Spark
+    plans the ``row_number() = 1`` filter as a group limit, so only the
+    first row of each key leaves the sort. Keys here are listing-level, so
+    no group is large even when one host or suburb holds many rows.
     """
     keys = list(keys)
     ordered = list(order) + [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in ordered])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(packed).alias("_kept"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"_kept.{c}").alias(c) for c in ordered])
-        .select(*df.columns)
-    )
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in ordered])
+    return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")

@@ -2,10 +2,10 @@
 
 The fact is the large side of every mart. It is built from one shuffle (the
 listing-month deduplication, keyed by listing) and two joins against the
-small suburb map and area profile, which Spark broadcasts when their measured
-size is below ``spark.sql.autoBroadcastJoinThreshold`` and joins by
-sort-merge otherwise. Those lookups are fixed-size reference tables, so the
-broadcast does not grow with the listings.
+small suburb map and area profile. Those are broadcast after their row count
+is checked against a bound, and joined by sort-merge above it; they are
+reference tables of suburbs and areas, so the broadcast does not grow with
+the listings.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions import is_active, normalize_key
 from stayscope.operators.dedup import latest_per_key
+from stayscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from stayscope.plans.staging import STAGED_LISTING_COLUMNS
 
 # Tie-break order for choosing the latest scrape of a listing in a month.
@@ -121,6 +122,7 @@ def listing_fact(
     suburbs: DataFrame,
     profile: DataFrame,
     keep: tuple[str, ...] = (),
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Listing-months mapped through their suburb to an LGA and its census profile.
 
@@ -139,5 +141,9 @@ def listing_fact(
         "median_household_income",
         "pop_age_25_34",
     ).where(F.col("lga_key").isNotNull())
+    # Both lookups are bounded by the number of suburbs and areas, not by
+    # listings; each is broadcast once its row count is checked.
+    suburb_map = bounded_broadcast(suburb_map, broadcast_rows)
+    areas = bounded_broadcast(areas, broadcast_rows)
     mapped = months_with_revenue.join(suburb_map, "suburb_name", "inner")
     return mapped.join(areas, mapped["lga_name"] == areas["lga_key"], "inner").select(*FACT_COLUMNS, *keep)
