@@ -37,27 +37,43 @@ def nulls(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def _failures(df: DataFrame, check: Check) -> DataFrame:
-    if check.kind == "unique":
-        counted = duplicates(df, check.columns).agg(F.count("*").alias("failures"))
-    elif check.kind == "not_null":
-        counted = df.agg(F.count_if(F.col(check.columns[0]).isNull()).alias("failures"))
-    else:
-        raise ValueError(f"unknown check {check.kind!r}")
-    return counted.select(
-        F.lit(check.model).alias("model"),
-        F.lit(check.column_name).alias("column_name"),
-        F.lit(check.kind).alias("check"),
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
+def _report_rows(model: str, failures: dict[Check, F.Column], counted: DataFrame) -> DataFrame:
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c.column_name).alias("column_name"),
+                F.lit(c.kind).alias("check"),
+                F.col(alias).cast("bigint").alias("failures"),
+            )
+            for c, alias in failures.items()
+        ]
+    )
+    return counted.select(F.explode(pairs).alias("r")).select(
+        F.lit(model).alias("model"), "r.column_name", "r.check", "r.failures", (F.col("r.failures") == 0).alias("passed")
     )
 
 
 def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: model, column, check kind, failures and whether it passed.
 
-    Each check is a small aggregation; the union runs them as one job whose
-    stages read each table once per check.
+    All not-NULL checks of a table are counted in one pass over it; each
+    uniqueness check is one grouped count whose partial aggregation runs
+    before the shuffle.
     """
-    parts = [_failures(tables[c.model], c) for c in checks]
+    parts = []
+    for model in dict.fromkeys(c.model for c in checks):
+        df = tables[model]
+        not_null = [c for c in checks if c.model == model and c.kind == "not_null"]
+        if not_null:
+            aliases = {c: f"_f{i}" for i, c in enumerate(not_null)}
+            counted = df.agg(*[F.count_if(F.col(c.columns[0]).isNull()).alias(a) for c, a in aliases.items()])
+            parts.append(_report_rows(model, aliases, counted))
+        for c in checks:
+            if c.model != model:
+                continue
+            if c.kind == "unique":
+                counted = duplicates(df, c.columns).agg(F.count("*").alias("_f"))
+                parts.append(_report_rows(model, {c: "_f"}, counted))
+            elif c.kind != "not_null":
+                raise ValueError(f"unknown check {c.kind!r}")
     return reduce(DataFrame.unionByName, parts)

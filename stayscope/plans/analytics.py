@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions import is_active
+from stayscope.operators.joins import bounded_broadcast
 from stayscope.operators.timeseries import growth_pct, with_previous_calendar_month
 from stayscope.plans.marts import decimal_mean
 
@@ -425,8 +426,10 @@ def price_outlier_flags(fact: DataFrame) -> DataFrame:
         )
     )
     price = F.col("price_per_night").cast("double")
+    # One fence row per area and month: broadcast, so the rows of a busy area
+    # are never shuffled together.
     return (
-        priced.join(fences, ["lga_name", "month_year"], "inner")
+        priced.join(bounded_broadcast(fences), ["lga_name", "month_year"], "inner")
         .where((price < F.col("lower")) | (price > F.col("upper")))
         .select("listing_id", "month_year", "lga_name", "price_per_night", "lower", "upper")
     )

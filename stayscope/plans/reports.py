@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions import is_null_or_token, strip_code_prefix
 from stayscope.functions.cleaning import source_month
+from stayscope.operators.joins import bounded_broadcast
 from stayscope.plans.staging import STAGED_LISTING_COLUMNS
 
 
@@ -60,8 +61,8 @@ def null_value_report(staged: DataFrame) -> DataFrame:
 def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Per month: rows delivered after the month's first delivery, listings known only from them, last arrival.
 
-    The month's first arrival is a per-month aggregate joined back to the
-    rows (a handful of rows, broadcast), not a window over whole months.
+    The month's first arrival is a per-month aggregate broadcast back to the
+    rows (one row per month), not a window over whole months.
     """
     rows = raw.select(
         source_month("SOURCE_FILE").alias("month_year"), "LISTING_ID", "INGESTED_AT"
@@ -69,7 +70,7 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
     firsts = rows.groupBy("month_year").agg(
         F.min("INGESTED_AT").alias("first_at"), F.max("INGESTED_AT").alias("last_at")
     )
-    flagged = rows.join(firsts, "month_year", "inner").withColumn("late", F.col("INGESTED_AT") > F.col("first_at"))
+    flagged = rows.join(bounded_broadcast(firsts.select("month_year", "first_at")), "month_year", "inner").withColumn("late", F.col("INGESTED_AT") > F.col("first_at"))
     per_listing = flagged.groupBy("month_year", "LISTING_ID").agg(
         F.count("*").alias("n"),
         F.count_if("late").alias("late_n"),
