@@ -336,9 +336,26 @@ def model_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the declared checks and store the report as a gold table."""
-    report = run_checks(model_tables(spark, source_dir), DECLARED_CHECKS)
-    return _publish(spark, report, "gold", "quality_report")
+    """Run the declared checks and store the report as a gold table.
+
+    The staged listings, the listing-months and the fact are written once
+    and the checks read those tables, so the raw extracts are cleaned and
+    deduplicated once rather than once per check.
+    """
+    root = new_warehouse(spark, "quality")
+    staged = publish(staged_listings(spark, source_dir), root, "silver", "stg_listings")
+    months = publish(models.listing_months(staged), root, "silver", "listing_months")
+    profile = lga_profile(spark, source_dir)
+    tables = {
+        "stg_listings": staged,
+        "stg_census": staged_census(spark, source_dir),
+        "stg_lga_codes": staged_codes(spark, source_dir),
+        "stg_lga_suburb": staged_suburbs(spark, source_dir),
+        "dim_lga_profile": profile,
+        "dim_listings": models.listing_dimension(months),
+        "fact": models.listing_fact(models.with_revenue(months), staged_suburbs(spark, source_dir), profile),
+    }
+    return publish(run_checks(tables, DECLARED_CHECKS), root, "gold", "quality_report")
 
 
 def quarantine_bad_listings(spark: SparkSession, source_dir: str) -> DataFrame:

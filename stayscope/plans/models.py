@@ -130,14 +130,16 @@ def listing_fact(
     suburbs: DataFrame,
     profile: DataFrame,
     keep: tuple[str, ...] = (),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Listing-months mapped through their suburb to an LGA and its census profile.
 
     Inner joins: listings with a NULL or unmapped suburb, or whose area has
     no profile row, drop out; a suburb mapped to two areas, or a repeated
     profile code, multiplies rows, exactly as the lookups say. Columns named
-    in ``keep`` are carried through after the fact's own columns.
+    in ``keep`` are carried through after the fact's own columns. With
+    ``broadcast_rows=None`` the caller has already sized (and marked) the
+    lookups.
     """
     suburb_map = suburbs.where(F.col("suburb_name").isNotNull() & F.col("lga_name").isNotNull()).select(
         "suburb_name", "lga_name"
@@ -151,7 +153,8 @@ def listing_fact(
     ).where(F.col("lga_key").isNotNull())
     # Both lookups are bounded by the number of suburbs and areas, not by
     # listings; each is broadcast once its row count is checked.
-    suburb_map = bounded_broadcast(suburb_map, broadcast_rows)
-    areas = bounded_broadcast(areas, broadcast_rows)
+    if broadcast_rows is not None:
+        suburb_map = bounded_broadcast(suburb_map, broadcast_rows)
+        areas = bounded_broadcast(areas, broadcast_rows)
     mapped = months_with_revenue.join(suburb_map, "suburb_name", "inner")
     return mapped.join(areas, mapped["lga_name"] == areas["lga_key"], "inner").select(*FACT_COLUMNS, *keep)

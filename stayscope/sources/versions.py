@@ -20,9 +20,13 @@ MANIFEST_SCHEMA = "version int, path string, note string, written_at timestamp"
 
 
 class VersionedTable:
+    """A table written as numbered versions; one writer at a time."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Newest version this writer knows of; read from the manifest once.
+        self._version: int | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -35,11 +39,11 @@ class VersionedTable:
             return None
 
     def latest_version(self) -> int:
-        manifest = self._manifest()
-        if manifest is None:
-            return 0
-        top = manifest.agg(F.max("version").alias("v")).collect()[0]["v"]
-        return int(top or 0)
+        if self._version is None:
+            manifest = self._manifest()
+            top = None if manifest is None else manifest.agg(F.max("version").alias("v")).collect()[0]["v"]
+            self._version = int(top or 0)
+        return self._version
 
     def latest(self) -> DataFrame | None:
         """The newest complete version, or None before the first write."""
@@ -64,4 +68,5 @@ class VersionedTable:
             MANIFEST_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._version = version
         return self.spark.read.parquet(path).select(*df.columns)

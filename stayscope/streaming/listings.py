@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from stayscope.functions import source_month
 from stayscope.operators import scd2
+from stayscope.operators.joins import bounded_broadcast
 from stayscope.plans import history, marts, models, staging
+from stayscope.sources.tables import publish
 from stayscope.sources.versions import VersionedTable
 
 
@@ -31,8 +33,25 @@ def land_batch(batch: DataFrame, batch_id: int, landed_root: str) -> None:
     )
 
 
-def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
-    return spark.read.parquet(landed_root).drop("batch_id")
+def read_landed(spark: SparkSession, landed_root: str, months: list | None = None) -> DataFrame:
+    """Landed rows of every batch so far; with ``months``, only those months' folders are listed and read."""
+    if months is None:
+        return spark.read.parquet(landed_root).drop("batch_id")
+    paths = [f"{landed_root}/batch_id=*/month_year={m.isoformat()}" for m in months]
+    return spark.read.option("basePath", landed_root).parquet(*paths).drop("batch_id")
+
+
+def _persisted(handler: Callable) -> Callable:
+    """Run a micro-batch handler on the batch kept in memory, since it reads the batch more than once."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
 
 
 def _run(stream: DataFrame, handler: Callable, checkpoint: str, mode: str = "append") -> None:
@@ -80,15 +99,20 @@ class NeighbourhoodMartStream:
         self.aggregates = VersionedTable(spark, f"{root}/gold/dm_listing_neighbourhood_aggregates")
         self.mart = VersionedTable(spark, f"{root}/gold/dm_listing_neighbourhood")
         self.checkpoint = f"{root}/_checkpoints/neighbourhood_mart"
-        self.suburbs = suburbs
-        self.profile = profile
+        # The lookups are written and sized once, not in every micro-batch.
+        self.suburbs = bounded_broadcast(publish(suburbs, root, "silver", "stg_lga_suburb"))
+        self.profile = bounded_broadcast(publish(profile, root, "gold", "dim_lga_profile"))
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, self.landed)
-        touched = [r[0] for r in batch.select(source_month("SOURCE_FILE")).distinct().collect()]
-        raw = read_landed(self.spark, self.landed).where(F.col("month_year").isin(touched)).drop("month_year")
+        touched = [r[0] for r in batch.select(source_month("SOURCE_FILE")).distinct().collect() if r[0] is not None]
+        if not touched:
+            return
+        raw = read_landed(self.spark, self.landed, touched).drop("month_year")
         months = models.with_revenue(models.listing_months(staging.stage_listings(raw)))
-        fresh = marts.neighbourhood_aggregates(models.listing_fact(months, self.suburbs, self.profile))
+        fresh = marts.neighbourhood_aggregates(
+            models.listing_fact(months, self.suburbs, self.profile, broadcast_rows=None)
+        )
         previous = self.aggregates.latest()
         if previous is not None:
             fresh = previous.where(~F.col("month_year").isin(touched)).unionByName(fresh)
@@ -96,7 +120,7 @@ class NeighbourhoodMartStream:
         self.mart.write(marts.finish_neighbourhood(stored), note=f"batch {batch_id}")
 
     def run(self, rows: DataFrame) -> None:
-        _run(rows, self._batch, self.checkpoint)
+        _run(rows, _persisted(self._batch), self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.mart.latest()
@@ -129,7 +153,7 @@ class ListingHistoryStream:
         self.table.write(rebuilt, note=f"batch {batch_id}")
 
     def run(self, rows: DataFrame) -> None:
-        _run(rows, self._batch, self.checkpoint)
+        _run(rows, _persisted(self._batch), self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.table.latest()
