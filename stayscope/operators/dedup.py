@@ -16,10 +16,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     collapse to one row. Text compares by code point (Spark orders strings
     by their UTF-8 bytes).
 
-    Rows are shuffled once on ``keys`` and sorted within each key; Spark
-    plans the ``row_number() = 1`` filter as a group limit, so only the
-    first row of each key leaves the sort. Keys here are listing-level, so
-    no group is large even when one host or suburb holds many rows.
+    Spark plans the ``row_number() = 1`` filter as a group limit on both
+    sides of the shuffle on ``keys``: each input task sorts its rows and
+    sends only its first row per key, so a key with many copies costs one
+    row per task in the shuffle, and the final limit picks among those.
+    Do not repartition the input by a subset of ``keys`` first: that moves
+    the shuffle below the first limit and sends every copy.
     """
     keys = list(keys)
     ordered = list(order) + [c for c in df.columns if c not in keys and c not in order]

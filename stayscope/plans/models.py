@@ -67,16 +67,13 @@ FACT_COLUMNS = (
 def listing_months(staged: DataFrame) -> DataFrame:
     """One staged row per listing and month: the latest scrape, ties broken by a fixed order.
 
-    Rows are shuffled by listing alone. That satisfies the per listing and
-    month deduplication and is kept by every later step keyed by listing
-    (histories, month-over-month comparisons), which then need no shuffle
-    of their own. No listing has more than a few rows a month, so the
-    partitions stay even when one host or suburb holds many listings.
+    Spark keeps only the first row of each listing and month inside every
+    input task before the shuffle, so even a group of copies holding a third
+    of all rows reaches the shuffle as one row per task.
     """
     ordered = [c for c in STAGED_LISTING_COLUMNS if c not in ("listing_id", "month_year")]
     order = list(LATEST_SCRAPE_ORDER) + [c for c in ordered if c not in LATEST_SCRAPE_ORDER]
-    by_listing = staged.select(*STAGED_LISTING_COLUMNS).repartition("listing_id")
-    return latest_per_key(by_listing, ["listing_id", "month_year"], order)
+    return latest_per_key(staged.select(*STAGED_LISTING_COLUMNS), ["listing_id", "month_year"], order)
 
 
 def latest_listing_overall(staged: DataFrame) -> DataFrame:

@@ -35,3 +35,11 @@ def test_no_python_udf_or_cartesian_product(spark, data_root, name):
     plan = plan_text(df)
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, name
+
+
+def test_listing_months_limit_each_key_before_the_shuffle(spark, data_root):
+    plan = plan_text(jobs.listing_months(spark, f"{data_root}/sf0.001"))
+    tree = plan.split("\n\n")[0]
+    exchange = tree.index("Exchange")
+    assert "WindowGroupLimit" in tree[exchange:], "the limit must also run below the shuffle, in the map tasks"
+    assert "WindowGroupLimit" in tree[:exchange]
