@@ -288,6 +288,14 @@ def listing_presence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.listing_presence_gaps(listing_months(spark, source_dir))
 
 
+def suburb_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.suburb_price_trend(listing_fact(spark, source_dir))
+
+
+def host_rating_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.host_rating_consistency(listing_months(spark, source_dir))
+
+
 # ---------------------------------------------------------------- checks and load reports
 
 

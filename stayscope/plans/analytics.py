@@ -565,3 +565,43 @@ def listing_presence_gaps(months: DataFrame) -> DataFrame:
     )
     span_months = F.months_between("last_month", "first_month").cast("int") + F.lit(1)
     return spans.withColumn("months_missing", (span_months - F.col("months_present")).cast("int"))
+
+
+def suburb_price_trend(fact: DataFrame) -> DataFrame:
+    """Median active price per suburb and month, and its percent change from the previous calendar month.
+
+    Keyed by area and suburb, since a suburb mapped to two areas appears in
+    both.
+    """
+    keys = ["lga_name", "suburb_name"]
+    active = is_active("has_availability")
+    monthly = fact.groupBy(*keys, "month_year").agg(
+        F.count_distinct("listing_id").alias("listings"),
+        F.count_if(active & F.col("price_per_night").isNotNull()).alias("priced_rows"),
+        F.percentile(F.when(active, F.col("price_per_night")), F.lit(0.5)).alias("median_price"),
+    )
+    with_prev = with_previous_calendar_month(monthly, keys, ["median_price"])
+    return with_prev.select(
+        *keys,
+        "month_year",
+        "listings",
+        "priced_rows",
+        "median_price",
+        growth_pct("median_price", "prev_median_price").alias("median_price_change_pct"),
+    )
+
+
+def host_rating_consistency(months: DataFrame) -> DataFrame:
+    """How steady each host's monthly mean review rating is across the months it has ratings."""
+    monthly = (
+        months.where(F.col("host_id").isNotNull() & F.col("review_scores_rating").isNotNull())
+        .groupBy("host_id", "month_year")
+        .agg(decimal_mean(F.col("review_scores_rating")).alias("rating"))
+    )
+    return monthly.groupBy("host_id").agg(
+        F.count("*").alias("rated_months"),
+        F.avg("rating").alias("avg_monthly_rating"),
+        F.min("rating").alias("lowest_monthly_rating"),
+        F.max("rating").alias("highest_monthly_rating"),
+        F.when(F.count("*") >= 2, F.stddev_samp("rating")).alias("rating_stddev"),
+    )
