@@ -81,10 +81,11 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
         F.sum("late_n").cast("bigint").alias("late_rows"),
         F.count_if(F.col("LISTING_ID").isNotNull() & (F.col("all_late") == 1)).alias("late_only_listings"),
     )
-    next_month = F.add_months("month_year", 1).cast("timestamp_ntz")
-    seconds = F.unix_seconds(F.col("last_at").cast("timestamp")) - F.unix_seconds(next_month.cast("timestamp"))
+    # The next month starts at midnight, so whole days rounded down are the
+    # calendar-day difference of the dates; no time zone enters.
     lateness = firsts.select(
-        "month_year", F.floor(seconds / F.lit(86400)).cast("int").alias("last_arrival_days")
+        "month_year",
+        F.datediff(F.to_date("last_at"), F.add_months("month_year", 1)).cast("int").alias("last_arrival_days"),
     )
     return per_month.join(lateness, "month_year", "inner").select(
         "month_year", "rows", "late_rows", "late_only_listings", "last_arrival_days"
