@@ -399,8 +399,9 @@ def listing_history_monthly_apply(spark: SparkSession, source_dir: str, table_ro
     Passing the ``table_root`` of an interrupted run resumes it from its
     newest complete version.
     """
-    months = listing_months(spark, source_dir)
     root = table_root or new_warehouse(spark, "listing_history") + "/silver/listings_snapshot"
+    # Written once, partitioned by month, so that each step reads only its month.
+    months = publish(listing_months(spark, source_dir), root, "work", "listing_months", partition_by=["month_year"])
     month_list = [r[0] for r in months.select("month_year").distinct().orderBy("month_year").collect() if r[0]]
     return history.listing_history_monthly(months, VersionedTable(spark, root), month_list)
 

@@ -37,16 +37,22 @@ def listing_history_monthly(months: DataFrame, table: VersionedTable, month_list
     is not after the recorded history are already applied and are skipped.
     """
     history = table.latest()
+    # The newest version start already recorded; every step must come after it.
+    applied = None
+    if history is not None:
+        latest = history.agg(F.max("valid_from").cast("date")).collect()[0][0]
+        applied = None if latest is None else month_start(latest)
     for month in month_list:
         as_of = month_start(month)
-        if history is not None:
-            done = history.agg(F.coalesce(F.max("valid_from") >= scd2.timestamp(as_of), F.lit(False))).collect()[0][0]
-            if done:
-                continue
+        if applied is not None and as_of <= applied:
+            continue
         batch = months.where(F.col("month_year") == F.lit(month)).select(*STAGED_LISTING_COLUMNS)
         if batch.isEmpty():
             continue
-        history = table.write(scd2.merge(history, batch, LISTING_KEY, LISTING_CHECKED, as_of), note=str(month))
+        scd2.validate_batch(None, batch, LISTING_KEY, as_of)
+        step = scd2.merge(history, batch, LISTING_KEY, LISTING_CHECKED, as_of, validate=False)
+        history = table.write(step, note=str(month))
+        applied = as_of
     if history is None:
         return months.sparkSession.createDataFrame([], listing_history_schema(months))
     return history
