@@ -331,18 +331,6 @@ def census_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def model_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {
-        "stg_listings": staged_listings(spark, source_dir),
-        "stg_census": staged_census(spark, source_dir),
-        "stg_lga_codes": staged_codes(spark, source_dir),
-        "stg_lga_suburb": staged_suburbs(spark, source_dir),
-        "dim_lga_profile": lga_profile(spark, source_dir),
-        "dim_listings": models.listing_dimension(listing_months(spark, source_dir)),
-        "fact": listing_fact(spark, source_dir),
-    }
-
-
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared checks and store the report as a gold table.
 

@@ -16,7 +16,7 @@ from stayscope.operators.quality import run_checks
 from stayscope.plans import history, marts, models, staging
 from stayscope.plans.checks import DECLARED_CHECKS
 from stayscope.sources.landing import CsvFile, land_listing_files, land_lookup_file
-from stayscope.sources.tables import publish
+from stayscope.sources.tables import publish, publish_view, table_path
 from stayscope.sources.versions import VersionedTable
 
 
@@ -98,4 +98,8 @@ def run_full_refresh(
         "fact": fact,
     }
     keep("gold", "quality_report", publish(run_checks(tables, DECLARED_CHECKS), root, "gold", "quality_report"))
+    # The written gold tables are also open to SQL in this session.
+    for layer, name, _ in written:
+        if layer == "gold":
+            publish_view(spark.read.parquet(table_path(root, layer, name)), name)
     return spark.createDataFrame(written, "layer string, table_name string, rows bigint")

@@ -56,3 +56,9 @@ def publish(
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL in this session under ``name``; it is recomputed whenever it is read."""
+    df.createOrReplaceTempView(name)
+    return df
