@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions import is_active, normalize_key
 from stayscope.operators.dedup import latest_per_key
-from stayscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from stayscope.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcasts
 from stayscope.plans.staging import STAGED_LISTING_COLUMNS
 
 # Tie-break order for choosing the latest scrape of a listing in a month.
@@ -151,7 +151,6 @@ def listing_fact(
     # Both lookups are bounded by the number of suburbs and areas, not by
     # listings; each is broadcast once its row count is checked.
     if broadcast_rows is not None:
-        suburb_map = bounded_broadcast(suburb_map, broadcast_rows)
-        areas = bounded_broadcast(areas, broadcast_rows)
+        suburb_map, areas = bounded_broadcasts(suburb_map, areas, max_rows=broadcast_rows)
     mapped = months_with_revenue.join(suburb_map, "suburb_name", "inner")
     return mapped.join(areas, mapped["lga_name"] == areas["lga_key"], "inner").select(*FACT_COLUMNS, *keep)
