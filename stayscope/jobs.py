@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.operators import scd2
 from stayscope.operators.quality import run_checks
 from stayscope.plans.checks import DECLARED_CHECKS
 from stayscope.plans import analytics, history, marts, models, reports, staging
@@ -278,10 +279,11 @@ def month_bounds(months: DataFrame) -> tuple[dt.date, dt.date]:
 def listing_churn_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn for every month after the first month of data, through the last."""
     first, last = month_bounds(staged_listings(spark, source_dir).select("month_year"))
+    fact = listing_fact(spark, source_dir)
     if first is None:
-        first = last = dt.date(1970, 1, 1)
-    second = (dt.date(first.year + (first.month // 12), first.month % 12 + 1, 1))
-    return analytics.listing_churn_by_lga(listing_fact(spark, source_dir), second.isoformat(), last.isoformat())
+        return analytics.listing_churn_by_lga(fact.limit(0), "1970-01-01", "1970-01-01")
+    second = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+    return analytics.listing_churn_by_lga(fact, second.isoformat(), last.isoformat())
 
 
 def listing_presence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,8 +411,6 @@ def scd2_merge_step(
         note="history",
     )
     batch = months.where(F.col("month_year") == F.lit(batch_month).cast("date")).select(*staging.STAGED_LISTING_COLUMNS)
-    from stayscope.operators import scd2
-
     after = table.write(scd2.merge(before, batch, history.LISTING_KEY, history.LISTING_CHECKED, as_of), note=as_of)
     return after.select(
         "listing_id", "month_year", "price_per_night", "review_scores_rating", "room_type", "number_of_reviews",
