@@ -281,7 +281,7 @@ def listing_churn_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
     first, last = month_bounds(staged_listings(spark, source_dir).select("month_year"))
     fact = listing_fact(spark, source_dir)
     if first is None:
-        return analytics.listing_churn_by_lga(fact.limit(0), "1970-01-01", "1970-01-01")
+        return analytics.listing_churn_by_lga(fact.where(F.lit(False)), "1970-01-01", "1970-01-01")
     second = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
     return analytics.listing_churn_by_lga(fact, second.isoformat(), last.isoformat())
 
