@@ -160,3 +160,20 @@ def _root():
     import os
 
     return os.environ["TEST_DATA_DIR"].rstrip("/")
+
+
+def test_monthly_history_resumes_from_the_newest_version(spark, data_root):
+    import tempfile
+
+    from stayscope.sources.versions import VersionedTable
+
+    months = jobs.listing_months(spark, f"{data_root}/sf0.001")
+    month_list = [r[0] for r in months.select("month_year").distinct().orderBy("month_year").collect()]
+    root = tempfile.mkdtemp(prefix="monthly-history-")
+    # A first run stops after six months; a second writer resumes from the manifest.
+    history.listing_history_monthly(months, VersionedTable(spark, root), month_list[:6])
+    resumed = VersionedTable(spark, root)
+    assert resumed.latest_version() == 6
+    final = history.listing_history_monthly(months, resumed, month_list)
+    assert resumed.latest_version() == len(month_list)
+    assert_same_rows(spark_rows(final), spark_rows(history.listing_history_backfill(months)))
