@@ -298,6 +298,10 @@ def host_rating_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.host_rating_consistency(listing_months(spark, source_dir))
 
 
+def host_pricing_dynamics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.host_pricing_dynamics(listing_months(spark, source_dir))
+
+
 # ---------------------------------------------------------------- checks and load reports
 
 

@@ -605,3 +605,28 @@ def host_rating_consistency(months: DataFrame) -> DataFrame:
         F.max("rating").alias("highest_monthly_rating"),
         F.when(F.count("*") >= 2, F.stddev_samp("rating")).alias("rating_stddev"),
     )
+
+
+def host_pricing_dynamics(months: DataFrame) -> DataFrame:
+    """How often and how far each host moves its listings' nightly prices.
+
+    Each listing-month is compared with the same listing's previous observed
+    listing-month when both prices are known: ``compared`` such pairs,
+    ``price_changes`` those that differ, and the mean and largest absolute
+    percent change (over pairs whose earlier price is above 0).
+    """
+    by_listing = Window.partitionBy("listing_id").orderBy("month_year")
+    prev = F.lag("price_per_night").over(by_listing)
+    pairs = months.select(
+        "host_id", F.col("price_per_night").alias("price"), prev.alias("prev")
+    ).where(F.col("host_id").isNotNull() & F.col("price").isNotNull() & F.col("prev").isNotNull())
+    change_pct = F.when(
+        F.col("prev") > 0,
+        F.abs(F.col("price").cast("double") - F.col("prev").cast("double")) / F.col("prev").cast("double") * F.lit(100.0),
+    )
+    return pairs.groupBy("host_id").agg(
+        F.count("*").alias("compared"),
+        F.count_if(F.col("price") != F.col("prev")).alias("price_changes"),
+        F.avg(change_pct).alias("avg_abs_change_pct"),
+        F.max(change_pct).alias("max_abs_change_pct"),
+    )
