@@ -130,23 +130,37 @@ class ListingHistoryStream:
     """The listing change history, rebuilt for the listings each delivery touches.
 
     A late delivery for an earlier month can change the listing-month
-    choice and every later version of a listing, so the touched listings'
-    versions are derived again from all their landed rows and replace the
-    old ones; other listings' versions are kept.
+    choice and every later version of a listing. Each batch therefore
+    recomputes the listing-months of the months it touched (reading only
+    those months' landed rows) into a month-partitioned listing-months
+    table, then derives the touched listings' versions again from that
+    compact table and replaces their old versions; other listings' versions
+    are kept.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.landed = f"{root}/bronze/listings_stream"
+        self.months = f"{root}/silver/listing_months_stream"
         self.table = VersionedTable(spark, f"{root}/silver/listings_snapshot")
         self.checkpoint = f"{root}/_checkpoints/listing_history"
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, self.landed)
+        touched_months = [r[0] for r in batch.select(source_month("SOURCE_FILE")).distinct().collect() if r[0] is not None]
+        if not touched_months:
+            return
+        raw = read_landed(self.spark, self.landed, touched_months).drop("month_year")
+        (
+            models.listing_months(staging.stage_listings(raw))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_year")
+            .parquet(self.months)
+        )
         touched = batch.select(F.col("LISTING_ID").cast("bigint").alias("listing_id")).distinct()
-        raw = read_landed(self.spark, self.landed).drop("month_year")
-        staged = staging.stage_listings(raw).join(touched, "listing_id", "left_semi")
-        rebuilt = history.listing_history_backfill(models.listing_months(staged))
+        months = self.spark.read.parquet(self.months).join(touched, "listing_id", "left_semi")
+        rebuilt = history.listing_history_backfill(months)
         previous = self.table.latest()
         if previous is not None:
             rebuilt = previous.join(touched, "listing_id", "left_anti").unionByName(rebuilt)
