@@ -302,6 +302,11 @@ def host_pricing_dynamics(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.host_pricing_dynamics(listing_months(spark, source_dir))
 
 
+def review_sentiment_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score-based guest sentiment per area and month (the extracts hold no review text)."""
+    return analytics.review_sentiment(listing_fact(spark, source_dir))
+
+
 # ---------------------------------------------------------------- checks and load reports
 
 

@@ -630,3 +630,43 @@ def host_pricing_dynamics(months: DataFrame) -> DataFrame:
         F.avg(change_pct).alias("avg_abs_change_pct"),
         F.max(change_pct).alias("max_abs_change_pct"),
     )
+
+
+# Review score bands used as a sentiment signal (scores run from 20 to 100):
+# at or above the first is a positive stay, below the second a negative one.
+POSITIVE_SCORE = 90
+NEGATIVE_SCORE = 80
+
+
+def review_sentiment(fact: DataFrame) -> DataFrame:
+    """Guest sentiment per area and month from review scores.
+
+    The extracts carry review scores but no review text, so sentiment is
+    read from the score: the share of rated listing-months at or above
+    ``POSITIVE_SCORE``, the share below ``NEGATIVE_SCORE``, their difference
+    (net sentiment) and its change from the previous calendar month.
+    """
+    score = F.col("review_scores_rating")
+    monthly = fact.groupBy("lga_name", "month_year").agg(
+        F.count(score).alias("rated_rows"),
+        F.count_if(score >= POSITIVE_SCORE).alias("_positive"),
+        F.count_if(score < NEGATIVE_SCORE).alias("_negative"),
+    )
+    rated = F.col("rated_rows").cast("double")
+    shares = monthly.select(
+        "lga_name",
+        "month_year",
+        "rated_rows",
+        F.try_divide(F.col("_positive").cast("double"), rated).alias("positive_share"),
+        F.try_divide(F.col("_negative").cast("double"), rated).alias("negative_share"),
+    ).withColumn("net_sentiment", F.col("positive_share") - F.col("negative_share"))
+    with_prev = with_previous_calendar_month(shares, ["lga_name"], ["net_sentiment"])
+    return with_prev.select(
+        "lga_name",
+        "month_year",
+        "rated_rows",
+        "positive_share",
+        "negative_share",
+        "net_sentiment",
+        (F.col("net_sentiment") - F.col("prev_net_sentiment")).alias("net_sentiment_change"),
+    )

@@ -1,0 +1,8 @@
+WITH monthly AS (
+  SELECT lga_name, month_year, count(review_scores_rating) AS rated_rows,
+    CAST(count(*) FILTER (WHERE review_scores_rating >= 90) AS DOUBLE) / NULLIF(count(review_scores_rating), 0) AS positive_share,
+    CAST(count(*) FILTER (WHERE review_scores_rating < 80) AS DOUBLE) / NULLIF(count(review_scores_rating), 0) AS negative_share
+  FROM fact GROUP BY ALL
+), s AS (SELECT *, positive_share - negative_share AS net_sentiment FROM monthly)
+SELECT m.*, m.net_sentiment - p.net_sentiment AS net_sentiment_change
+FROM s m LEFT JOIN s p ON p.lga_name = m.lga_name AND p.month_year = m.month_year - INTERVAL 1 MONTH
