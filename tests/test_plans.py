@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -43,3 +44,9 @@ def test_listing_months_limit_each_key_before_the_shuffle(spark, data_root):
     exchange = tree.index("Exchange")
     assert "WindowGroupLimit" in tree[exchange:], "the limit must also run below the shuffle, in the map tasks"
     assert "WindowGroupLimit" in tree[:exchange]
+
+
+def test_fact_shuffles_listing_rows_once(spark, data_root):
+    plan = plan_text(jobs.listing_fact(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    assert len(re.findall(r"(?<!Broadcast)Exchange \(", plan)) == 1
+    assert plan.count("BroadcastExchange") >= 2
