@@ -28,6 +28,7 @@ class IncrementalIngest:
         checkpoint: str,
         files_per_batch: int = 4,
         multi_line: bool = True,
+        uniform_header: bool = False,
     ):
         self.spark = spark
         self.landing_dir = landing_dir.rstrip("/")
@@ -35,6 +36,7 @@ class IncrementalIngest:
         self.checkpoint = checkpoint
         self.files_per_batch = files_per_batch
         self.multi_line = multi_line
+        self.uniform_header = uniform_header
 
     def _name(self, path: str) -> str:
         marker = self.landing_dir.split("://")[-1].rstrip("/") + "/"
@@ -48,7 +50,7 @@ class IncrementalIngest:
         files = [CsvFile(p, self._name(p)) for p in paths]
         land_listing_files(
             self.spark, files, self.bronze_root, mode="overwrite", multi_line=self.multi_line,
-            partition_by=INGEST_PARTITIONS,
+            partition_by=INGEST_PARTITIONS, uniform_header=self.uniform_header,
         )
 
     def run_available(self) -> None:
