@@ -307,6 +307,10 @@ def review_sentiment_tracking(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.review_sentiment(listing_fact(spark, source_dir))
 
 
+def suburb_occupancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.suburb_occupancy_trend(listing_fact(spark, source_dir))
+
+
 # ---------------------------------------------------------------- checks and load reports
 
 

@@ -670,3 +670,18 @@ def review_sentiment(fact: DataFrame) -> DataFrame:
         "net_sentiment",
         (F.col("net_sentiment") - F.col("prev_net_sentiment")).alias("net_sentiment_change"),
     )
+
+
+def suburb_occupancy_trend(fact: DataFrame) -> DataFrame:
+    """Occupancy per suburb (within its area) and month, and its change from the previous calendar month."""
+    keys = ["lga_name", "suburb_name"]
+    occupancy = occupancy_by_area(fact, (*keys, "month_year"))
+    with_prev = with_previous_calendar_month(occupancy, keys, ["occupancy_rate"])
+    return with_prev.select(
+        *keys,
+        "month_year",
+        "known_active",
+        "booked_nights",
+        "occupancy_rate",
+        (F.col("occupancy_rate") - F.col("prev_occupancy_rate")).alias("occupancy_change"),
+    )
