@@ -6,8 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.llm.benchmark_overlap import benchmark_overlaps
 from stayscope.llm.near_duplicates import near_duplicate_groups
+from stayscope.llm.packing import pack_documents
+from stayscope.llm.page_archive import read_headers, read_payloads, write_archive
 from stayscope.llm.repeated_passages import remove_repeated_passages
+from stayscope.llm.token_files import read_token_files, write_token_files
+from stayscope.llm.tokens import tokenizer_path
+from stayscope.session import new_warehouse
 from stayscope.sources.tables import read_table
 
 
@@ -21,3 +27,41 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are 80 % alike."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"), width=2, percent=80)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens."""
+    vocabulary = tokenizer_path("word_bpe_49k.json")
+    pieces = pack_documents(read_table(spark, source_dir, "documents"), vocabulary, capacity=2048, end_id=1)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token ids of each document, written to randomly addressable files and
+    read back from them."""
+    path = new_warehouse(spark, "tokens")
+    vocabulary = tokenizer_path("byte_bpe_50k.json")
+    write_token_files(read_table(spark, source_dir, "documents"), path, vocabulary, end_id=0)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages archived with each distinct payload stored once, as the archive
+    gives them back."""
+    path = new_warehouse(spark, "archive")
+    write_archive(read_table(spark, source_dir, "pages"), path)
+    sizes = read_payloads(spark, path).select("digest", F.length("payload").cast("long").alias("payload_bytes"))
+    return (
+        read_headers(spark, path)
+        .join(sizes, "digest")
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the items they hold."""
+    return benchmark_overlaps(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )

@@ -18,8 +18,8 @@ import pyarrow as pa
 BLOCK_BYTES = 4 << 20
 LONG_WORD = 48
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _PRIME = np.uint64(0x100000001B3)
 _SEED = np.uint64(0xCBF29CE484222325)
 
@@ -71,7 +71,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_b
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Find the words of every document in a block."""
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     borders = offsets[:-1]
