@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.tokens import gather
-from stayscope.llm.words import hash_spans, mix, split_words, text_blocks, windows_inside
+from stayscope.llm.words import hash_spans, mix, text_blocks, trimmed_words, windows_inside
 
 WIDTH = 13
 EXCHANGED = 2
@@ -30,24 +30,14 @@ MASKS = [[i for i in range(WIDTH) if i % 4 not in ignored] for ignored in combin
 BLOCK_BYTES = 2 << 20
 FILTER_BITS = 22
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_MARK = np.zeros(256, dtype=bool)
-_MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
-
 OVERLAPS = "doc_id bigint, item_id bigint, start_word int, end_word int, exchanged int"
 
 
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, A-Z in lower case and without ASCII punctuation at
     either end, and each document's first word."""
-    data = _LOWER[data]
-    words = split_words(data, offsets)
-    starts, ends = words.starts, words.ends
-    for _ in range(4):
-        ends = ends - (_MARK[data[ends - 1]] & (ends - starts > 1))
-        starts = starts + (_MARK[data[starts]] & (ends - starts > 1))
-    return hash_spans(data, starts, ends), words.first
+    words = trimmed_words(data, offsets)
+    return hash_spans(words.data, words.starts, words.ends), words.first
 
 
 def seeds(hashes: np.ndarray, mask: list[int]) -> np.ndarray:

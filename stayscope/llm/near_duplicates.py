@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from stayscope.llm.components import components
 from stayscope.llm.storage import stored
-from stayscope.llm.words import hash_spans, mix, rolling, split_words, text_blocks
+from stayscope.llm.words import LOWER, hash_spans, mix, rolling, split_words, text_blocks
 
 BINS_LOG2 = 9
 BINS = 1 << BINS_LOG2
@@ -36,15 +36,12 @@ BANDS = 64
 STARS = 3
 FIRST_TRIES = 12
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Sorted distinct shingle hashes of every document; a text with fewer
     than ``width`` words is one shingle, one without words has none."""
     for batch, data, offsets in text_blocks(batches):
-        data = _LOWER[data]
+        data = LOWER[data]
         words = split_words(data, offsets)
         hashes = hash_spans(data, words.starts, words.ends)
         shingles = rolling(hashes, width)

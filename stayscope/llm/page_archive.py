@@ -68,10 +68,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     )
     headed.select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/headers")
 
-    owners = firsts.select("digest", F.col("first_page").alias("page_id"))
-    same = (captured["digest"] == owners["digest"]) & captured["page_id"].eqNullSafe(owners["page_id"])
-    once = captured.join(owners, same, "left_semi").select("digest", "payload")
-    once.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    captured.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,9 @@ need one, and so on. A bitmap per level tells which ids continue, and a rank
 directory counts the marks before every 512th id, so the place of an id's next
 chunk is one lookup and one small count away.
 
-A corpus is a folder of segments in ascending ``doc_id`` order, written by
-Spark, so it lies in any store that Spark reaches.
+A corpus is a folder of segments in ascending ``doc_id`` order and a small
+directory of the ids before each segment. Spark writes both, so they lie in any
+store that Spark reaches.
 """
 
 from __future__ import annotations
@@ -133,7 +134,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = texts.repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_segments(vocabulary, end_id), SEGMENTS).write.parquet(path)
+    ordered.mapInArrow(_segments(vocabulary, end_id), SEGMENTS).write.parquet(f"{path}/segments")
+
+    sizes = docs.sparkSession.read.schema(SEGMENTS).parquet(f"{path}/segments").select("part", "segment", "n_tokens")
+    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    before_part = F.sum("total").over(Window.orderBy("part")) - F.col("total")
+    before_segment = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("segment")) - F.col("n_tokens")
+    sizes.join(parts.select("part", before_part.alias("before")), "part").select(
+        "part", "segment", (F.col("before") + before_segment).alias("first_token")
+    ).write.parquet(f"{path}/directory")
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,17 +165,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a folder written by ``write_token_files``: ``doc_id``,
     ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``
     (little-endian unsigned 32-bit). A folder of no documents gives no rows."""
-    segments = spark.read.schema(SEGMENTS).parquet(path)
-    parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    before_part = F.sum("total").over(Window.orderBy("part")) - F.col("total")
-    within = Window.partitionBy("part").orderBy("segment")
-    starts = (
-        segments.select("part", "segment", "n_tokens")
-        .join(parts.select("part", before_part.alias("before")), "part")
-        .select("part", "segment", (F.col("before") + F.sum("n_tokens").over(within) - F.col("n_tokens")).alias("first_token"))
-    )
+    segments = spark.read.schema(SEGMENTS).parquet(f"{path}/segments")
+    directory = spark.read.schema("part int, segment int, first_token bigint").parquet(f"{path}/directory")
     return (
-        segments.join(starts, ["part", "segment"])
+        segments.join(directory, ["part", "segment"])
         .select("doc_ids", "doc_tokens", "codes", "first_token")
         .mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
     )

@@ -1,25 +1,31 @@
 """Token ids of many texts, encoding each distinct piece of text once per task.
 
 Pre-tokenization never joins text across a single space between two non-space
-characters, so texts are cut before each such space and the pieces encoded one
-by one. Pieces repeat far more often than texts do: each is looked up among
-those already encoded, and only new ones reach the tokenizer.
+characters, nor ASCII letters with ASCII punctuation other than an apostrophe,
+so texts are cut there and the pieces encoded one by one. Pieces repeat far
+more often than texts do: each is looked up among those that the worker has
+encoded before, and only new ones reach the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stayscope.llm.words import SPACE, hash_spans, text_blocks
+from stayscope.llm.words import LOWER, SPACE, hash_spans, text_blocks
 
 MOST_PIECES = 2_000_000
 
+_LETTER, _PUNCTUATION = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
+_PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"]] = True
+
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file below ``folder``, or below the folder that the
@@ -41,36 +47,50 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        same = lambda a, b: self.tokenizer.encode(a).ids == self.tokenizer.encode(b).ids
+        self.ignores_case, self.ignores_space = same("Word", "word"), same(" word", "word")
         self._forget()
 
     def _forget(self) -> None:
         self.keys = np.empty(0, dtype=np.uint64)
         self.slots = np.empty(0, dtype=np.int64)
-        self.lengths = np.empty(0, dtype=np.int64)
+        self.begins = np.zeros(1, dtype=np.int64)
         self.ids = np.empty(0, dtype=np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.slots = np.r_[self.slots, np.arange(len(pieces)) + len(self.lengths)]
-        self.lengths = np.r_[self.lengths, np.fromiter(map(len, encoded), np.int64, len(encoded))]
-        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)]
-        keys = np.r_[self.keys, keys]
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.slots = keys[order], self.slots[order]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        at = np.searchsorted(self.keys, keys)
+        self.slots = np.insert(self.slots, at, np.arange(len(pieces)) + len(self.begins) - 1)
+        self.keys = np.insert(self.keys, at, keys)
+        self.begins = np.r_[self.begins, self.begins[-1] + np.cumsum(lengths)]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))]
+
+    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where pieces start and end, and the first piece of each text."""
+        space, letter, mark = SPACE[data], _LETTER[data], _PUNCTUATION[data]
+        lone = np.zeros(len(data) + 1, dtype=bool)
+        lone[1:-2] = (data[1:-1] == 32) & ~space[:-2] & ~space[2:]
+        cut = lone.copy()
+        cut[1:-1] |= (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+        cut[offsets] = True
+        cut[-1] = False
+        starts = np.flatnonzero(cut)
+        first = np.searchsorted(starts, offsets)
+        ends = np.r_[starts[1:], len(data)]
+        if self.ignores_space:
+            lone[offsets] = False
+            starts = starts + lone[starts]
+        return starts, ends, first
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and where each text's ids begin."""
-        n = len(data)
-        if not n:
+        if not len(data):
             return np.empty(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
-        space = SPACE[data]
-        cut = np.zeros(n + 1, dtype=bool)
-        cut[1 : n - 1] = (data[1:-1] == 32) & ~space[:-2] & ~space[2:]
-        cut[offsets] = True
-        cut[n] = False
-        starts = np.flatnonzero(cut)
-        ends = np.r_[starts[1:], n]
-        keys, first, piece = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        if self.ignores_case:
+            data = LOWER[data]
+        starts, ends, first = self._cut(data, offsets)
+        keys, example, piece = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > MOST_PIECES:
             self._forget()
         at = np.searchsorted(self.keys, keys)
@@ -79,16 +99,20 @@ class PieceEncoder:
         new[inside] = self.keys[at[inside]] != keys[inside]
         if new.any():
             raw = data.tobytes()
-            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
             self._learn(keys[new], [raw[a:b].decode() for a, b in spans])
             at = np.searchsorted(self.keys, keys)
         slot = self.slots[at]
-        lengths = self.lengths[slot]
-        begins = (np.cumsum(self.lengths) - self.lengths)[slot]
-        per_piece = lengths[piece]
-        ids = self.ids[gather(per_piece, begins[piece])]
-        total = np.r_[0, np.cumsum(per_piece)]
-        return ids, total[np.searchsorted(starts, offsets)]
+        begins = self.begins[slot]
+        lengths = (self.begins[slot + 1] - begins)[piece]
+        total = np.r_[0, np.cumsum(lengths)]
+        return self.ids[gather(lengths, begins[piece])], total[first]
+
+
+@lru_cache(maxsize=2)
+def encoder_for(vocabulary: str) -> PieceEncoder:
+    """This process's encoder, kept from task to task."""
+    return PieceEncoder(vocabulary)
 
 
 def token_blocks(
@@ -96,7 +120,7 @@ def token_blocks(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of documents with their ids, each text's followed by ``end_id``,
     and the offsets of each document's ids. NULL text is empty."""
-    encoder = PieceEncoder(vocabulary)
+    encoder = encoder_for(vocabulary)
     for batch, data, offsets in text_blocks(batches):
         ids, begins = encoder.encode(data, offsets)
         yield batch, np.insert(ids, begins[1:], end_id), begins + np.arange(len(begins))

@@ -20,6 +20,11 @@ LONG_WORD = 48
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+MARK = np.zeros(256, dtype=bool)
+MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
+# A-Z to a-z, everything else unchanged.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _PRIME = np.uint64(0x100000001B3)
 _SEED = np.uint64(0xCBF29CE484222325)
 
@@ -85,6 +90,16 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def trimmed_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words in lower case (A-Z) without up to four ASCII punctuation marks at
+    either end; a word of nothing else keeps one."""
+    words = split_words(LOWER[data], offsets)
+    for _ in range(4):
+        words.ends = words.ends - (MARK[words.data[words.ends - 1]] & (words.ends - words.starts > 1))
+        words.starts = words.starts + (MARK[words.data[words.starts]] & (words.ends - words.starts > 1))
+    return words
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span. Spans advance together, one byte at a
     time; the few long ones are hashed on their own."""
