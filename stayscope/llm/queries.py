@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.llm import line_quality
 from stayscope.llm.benchmark_overlap import benchmark_overlaps
 from stayscope.llm.near_duplicates import near_duplicate_groups
+from stayscope.llm.outliers import find_outliers
 from stayscope.llm.packing import pack_documents
 from stayscope.llm.page_archive import read_headers, read_payloads, write_archive
 from stayscope.llm.repeated_passages import remove_repeated_passages
@@ -65,3 +67,31 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return benchmark_overlaps(
         read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
     )
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it passes: at least ten
+    words, at most a fifth of them in repeated passages, and no outlier among
+    documents of its language and source."""
+    judged = find_outliers(read_table(spark, source_dir, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & ~F.col("outlier")).alias("kept"),
+        "distance",
+    )
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is good, judged by its lines."""
+    scored = line_quality.train_and_score(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    )
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scored.select("doc_id", "held_out", "score", predicted.alias("predicted"), "n_lines", "n_bad_lines")
