@@ -202,6 +202,21 @@ def score_quality(docs: DataFrame, model: LineQualityModel) -> DataFrame:
     return texts.mapInArrow(_scored(model), "doc_id bigint, score double, n_lines bigint, n_bad_lines bigint")
 
 
+def _filtered(model: LineQualityModel, least: float):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_blocks(batches):
+            codes, size, first = line_features(data, offsets)
+            good = model.line_quality(codes, first) if len(codes) else np.empty(0)
+            yield batch.filter(pa.array(model.document_quality(good, size, first) >= least))
+
+    return rows
+
+
+def filter_quality(docs: DataFrame, model: LineQualityModel, least: float) -> DataFrame:
+    """Rows of ``docs``, all columns, whose text scores ``least`` or more."""
+    return docs.mapInArrow(_filtered(model, least), docs.schema)
+
+
 def train_and_score(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000) -> DataFrame:
     """Train on at most ``most_labelled`` documents with a ``quality`` label
     outside fold 0 of 5, then score every document; ``held_out`` marks fold 0."""

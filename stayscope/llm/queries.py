@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.llm import line_quality
+from stayscope.llm import line_quality, toxicity
 from stayscope.llm.benchmark_overlap import benchmark_overlaps
 from stayscope.llm.near_duplicates import near_duplicate_groups
 from stayscope.llm.outliers import find_outliers
 from stayscope.llm.packing import pack_documents
 from stayscope.llm.page_archive import read_headers, read_payloads, write_archive
+from stayscope.llm.personal_data import KINDS, find_personal_data
 from stayscope.llm.repeated_passages import remove_repeated_passages
 from stayscope.llm.token_files import read_token_files, write_token_files
 from stayscope.llm.tokens import tokenizer_path
@@ -95,3 +96,22 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     predicted = (F.col("score") >= 0.3).cast("int")
     return scored.select("doc_id", "held_out", "score", predicted.alias("predicted"), "n_lines", "n_bad_lines")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    scored = toxicity.train_and_score(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    )
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of
+    what the fixed patterns find."""
+    found = find_personal_data(read_table(spark, source_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["by_pattern"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+    counts = [number(kind).alias(f"n_{kind}") for kind in KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

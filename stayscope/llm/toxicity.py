@@ -8,6 +8,9 @@ and how voters depend on each other: each voter's vote may follow one other
 voter's, along the tree that explains most of their correlation. Its posterior
 labels, also of documents that nobody labelled, train a linear classifier over
 words and word beginnings, which scores the corpus.
+
+A term says more the more often a text uses it, so each counts on up to three
+levels: used, used twice or more, and used in at least every fiftieth word.
 """
 
 from __future__ import annotations
@@ -31,10 +34,14 @@ LEXICONS = {
     "profanity": "arse asshole bastard bitch bullshit crap damn fuck fucking piss shit slut twat whore",
 }
 BEGINNINGS = (4, 5, 6)
+LEVELS = 3
+DENSE = 50
 MINED_VOTERS = 4
 FEATURES = 4096
 FILTER_BITS = 20
 
+TERMS = "label int, terms array<bigint>, levels array<tinyint>"
+
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each word, in lower case and without punctuation around it,
@@ -51,14 +58,26 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.stack(columns, axis=1), words.first
 
 
+def levels(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Highest level that a term reaches in a text of ``n_words``."""
+    return np.where(count < 2, 0, np.where(count * DENSE < n_words, 1, 2))
+
+
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in text_blocks(batches):
         found, first = terms(data, offsets)
-        sets = [np.unique(found[a:b]) for a, b in zip(first[:-1], first[1:])]
-        lengths = np.r_[0, np.cumsum([len(x) for x in sets])].astype(np.int32)
-        values = pa.array(np.concatenate(sets).view(np.int64))
+        sets = [np.unique(found[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])]
+        size = np.array([len(values) for values, _ in sets])
+        lengths = pa.array(np.r_[0, np.cumsum(size)].astype(np.int32))
+        values = pa.array(np.concatenate([values for values, _ in sets]).view(np.int64))
+        reached = levels(np.concatenate([count for _, count in sets]), np.repeat(np.diff(first), size))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.ListArray.from_arrays(pa.array(lengths), values)], names=["label", "terms"]
+            [
+                batch.column("label"),
+                pa.ListArray.from_arrays(lengths, values),
+                pa.ListArray.from_arrays(lengths, pa.array(reached, pa.int8())),
+            ],
+            names=["label", "terms", "levels"],
         )
 
 
@@ -129,14 +148,14 @@ def fit_label_model(votes: np.ndarray, rounds: int = 25) -> LabelModel:
 
 @dataclass
 class ToxicityModel:
-    """Weights of known terms, sorted by their hash."""
+    """Weights of known terms by level, sorted by their hash."""
 
     keys: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, found: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Each term counts once per document."""
+        """Score of each document from its terms."""
         known = np.zeros(1 << FILTER_BITS, dtype=bool)
         known[self.keys >> np.uint64(64 - FILTER_BITS)] = True
         total = np.full(len(first) - 1, self.bias)
@@ -146,31 +165,37 @@ class ToxicityModel:
             at = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
             hit = self.keys[at] == value
             owner = np.searchsorted(first, word[hit], "right") - 1
-            pairs = np.unique(np.stack([owner, at[hit]]), axis=1)
-            np.add.at(total, pairs[0], self.weights[pairs[1]])
+            (doc, term), count = np.unique(np.stack([owner, at[hit]]), axis=1, return_counts=True)
+            reached = levels(count, np.diff(first)[doc])
+            np.add.at(total, doc, np.cumsum(self.weights, axis=1)[term, reached])
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _mined(present: np.ndarray, owner: np.ndarray, n_terms: int, labels: np.ndarray) -> np.ndarray:
-    """Terms that labelled toxic documents use and labelled clean ones hardly do."""
-    toxic = np.bincount(present[labels[owner] == 1], minlength=n_terms)
-    clean = np.bincount(present[labels[owner] == 0], minlength=n_terms)
+def _mined(present: np.ndarray, owner: np.ndarray, n_features: int, labels: np.ndarray) -> np.ndarray:
+    """Features that labelled toxic documents have and labelled clean ones
+    hardly do, beyond what chance gives among so many."""
+    toxic = np.bincount(present[labels[owner] == 1], minlength=n_features)
+    clean = np.bincount(present[labels[owner] == 0], minlength=n_features)
     share = max((labels == 1).sum(), 1) / max((labels == 0).sum(), 1)
-    return np.flatnonzero((toxic >= 3) & (toxic > 20 * share * clean))
+    return np.flatnonzero((toxic >= 6) & (toxic > 20 * share * clean))
 
 
 def _votes(present: np.ndarray, owner: np.ndarray, keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """One column per voter: the themes, then the mined lexicons."""
+    """One column per voter: the themes, then the mined lexicons. Features are
+    ``LEVELS`` per key."""
+    n = LEVELS * len(keys)
     lexicons = []
     for words in LEXICONS.values():
         raw = [np.frombuffer(w.encode(), dtype=np.uint8) for w in words.split()]
         ends = np.cumsum([len(x) for x in raw])
         own = hash_spans(np.concatenate(raw), np.r_[0, ends[:-1]], ends)
-        lexicons.append(np.isin(keys, own))
-    mined = np.zeros(len(keys), dtype=bool)
-    mined[_mined(present, owner, len(keys), labels)] = True
+        lexicon = np.zeros(n, dtype=bool)
+        lexicon[::LEVELS] = np.isin(keys, own)
+        lexicons.append(lexicon)
+    mined = np.zeros(n, dtype=bool)
+    mined[_mined(present, owner, n, labels)] = True
     for part in range(MINED_VOTERS):
-        lexicons.append(mined & (keys % np.uint64(MINED_VOTERS) == part))
+        lexicons.append(mined & np.repeat(keys % np.uint64(MINED_VOTERS) == part, LEVELS))
     votes = np.zeros((len(labels), len(lexicons) + 1), dtype=np.int64)
     for j, lexicon in enumerate(lexicons):
         votes[owner[lexicon[present]], j] = 1
@@ -180,15 +205,16 @@ def _votes(present: np.ndarray, owner: np.ndarray, keys: np.ndarray, labels: np.
 
 
 def _linear(present: np.ndarray, owner: np.ndarray, keys: np.ndarray, chance: np.ndarray) -> ToxicityModel:
-    """Logistic regression on posterior labels, over the terms that differ
-    most between likely toxic and likely clean documents."""
-    n = np.bincount(present, minlength=len(keys))
-    toxic = np.bincount(present, chance[owner], len(keys))
+    """Logistic regression on posterior labels, over the features that
+    differ most between likely toxic and likely clean documents."""
+    size = LEVELS * len(keys)
+    n = np.bincount(present, minlength=size)
+    toxic = np.bincount(present, chance[owner], size)
     expected = n * chance.mean()
     tells = np.where((n >= 3) & (toxic > 0.6 * n), (toxic - expected) / np.sqrt(expected + 0.5), 0)
     chosen = np.sort(np.argsort(-tells, kind="stable")[:FEATURES])
     chosen = chosen[tells[chosen] > 2]
-    place = np.full(len(keys), -1)
+    place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
     own = place[present] >= 0
     column, row = place[present[own]], owner[own]
@@ -202,22 +228,28 @@ def _linear(present: np.ndarray, owner: np.ndarray, keys: np.ndarray, chance: np
         bias_square += error.sum() ** 2
         weights = np.maximum(weights + 0.3 * slope / np.sqrt(square), 0)
         bias += 0.3 * error.sum() / np.sqrt(bias_square)
-    return ToxicityModel(keys[chosen], weights, min(bias, -2.0))
+    known = np.unique(chosen // LEVELS)
+    table = np.zeros((len(known), LEVELS))
+    table[np.searchsorted(known, chosen // LEVELS), chosen % LEVELS] = weights
+    return ToxicityModel(keys[known], table, min(bias, -2.0))
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     """Train on a bounded sample of documents: ``text`` and ``label`` (1 toxic,
     0 clean, NULL unknown). Only hashes of distinct terms reach the driver."""
-    rows = sample.select("label", "text").mapInArrow(_distinct_terms, "label int, terms array<bigint>").toArrow()
+    rows = sample.select("label", "text").mapInArrow(_distinct_terms, TERMS).toArrow()
     lists = rows.column("terms").combine_chunks()
     labels = rows.column("label").fill_null(-1).to_numpy()
     if not len(labels):
-        return ToxicityModel(np.empty(0, dtype=np.uint64), np.empty(0), -2.0)
+        return ToxicityModel(np.empty(0, dtype=np.uint64), np.empty((0, LEVELS)), -2.0)
     owner = np.repeat(np.arange(len(labels)), lists.value_lengths().to_numpy())
     values = lists.flatten().to_numpy().view(np.uint64)
     keys, present = np.unique(values, return_inverse=True)
+    reached = rows.column("levels").combine_chunks().flatten().to_numpy()
     real = keys[present] != 0
-    owner, present = owner[real], present[real]
+    owner, present, reached = owner[real], present[real], reached[real]
+    every = [(owner[reached >= level], LEVELS * present[reached >= level] + level) for level in range(LEVELS)]
+    owner, present = (np.concatenate(x) for x in zip(*every))
     votes = _votes(present, owner, keys, labels)
     return _linear(present, owner, keys, fit_label_model(votes).posterior(votes))
 
