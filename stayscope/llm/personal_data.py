@@ -31,7 +31,6 @@ _LOCAL = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_BORDER = re.compile(r"^[^\w(+]+|[^\w)]+$")
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
@@ -205,7 +204,7 @@ def _found(model: PersonalDataModel):
             new = np.ones(len(at), dtype=bool)
             new[1:] = (np.diff(at) > 1) | (labels[at[1:]] != labels[at[:-1]]) | (np.diff(line) > 0)
             head = np.flatnonzero(new)
-            tail = np.r_[head[1:], len(at)] - 1
+            tail = np.r_[head[1:], len(at)][: len(head)] - 1
             stretches = list(zip(labels[at[head]].tolist(), starts[at[head]].tolist(), ends[at[tail]].tolist()))
             owner = np.searchsorted(offsets, starts[at[head]], "right") - 1
             learned: dict[int, list] = {}
