@@ -303,8 +303,19 @@ def host_pricing_dynamics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_sentiment_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score-based guest sentiment per area and month (the extracts hold no review text)."""
-    return analytics.review_sentiment(listing_fact(spark, source_dir))
+    """Sentiment of guest reviews per area and month, from the words they use."""
+    staged = staged_listings(spark, source_dir)
+    return analytics.review_sentiment(
+        read_table(spark, source_dir, "guest_reviews"),
+        read_table(spark, source_dir, "sentiment_words"),
+        models.latest_listing_overall(staged),
+        staged_suburbs(spark, source_dir),
+    )
+
+
+def property_type_occupancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupancy per property type and month, with its change from the month before."""
+    return analytics.property_type_occupancy_trend(listing_fact(spark, source_dir))
 
 
 def suburb_occupancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,15 +442,27 @@ def scd2_merge_step(
     )
 
 
-def census_history_snapshot(spark: SparkSession, source_dir: str, as_of: str = "2021-05-01 00:00:00") -> DataFrame:
-    """Snapshot the staged census into its history table and return the history."""
-    table = VersionedTable(spark, new_warehouse(spark, "census_history") + "/silver/census_snapshot")
+def census_history_snapshot(
+    spark: SparkSession, source_dir: str, as_of: str = "2021-05-01 00:00:00", table_root: str | None = None
+) -> DataFrame:
+    """Snapshot the staged census into its history table and return the history.
+
+    With the ``table_root`` of earlier runs the history continues from its
+    newest version.
+    """
+    table = VersionedTable(spark, (table_root or new_warehouse(spark, "census_history")) + "/silver/census_snapshot")
     return table.write(history.census_snapshot(table.latest(), staged_census(spark, source_dir), as_of), note=as_of)
 
 
-def suburb_history_snapshot(spark: SparkSession, source_dir: str, as_of: str = "2021-05-01 00:00:00") -> DataFrame:
-    """Snapshot the suburb map; suburbs that cannot be keyed go to a quarantine table."""
-    root = new_warehouse(spark, "suburb_history")
+def suburb_history_snapshot(
+    spark: SparkSession, source_dir: str, as_of: str = "2021-05-01 00:00:00", table_root: str | None = None
+) -> DataFrame:
+    """Snapshot the suburb map; suburbs that cannot be keyed go to a quarantine table.
+
+    With the ``table_root`` of earlier runs the history continues from its
+    newest version.
+    """
+    root = table_root or new_warehouse(spark, "suburb_history")
     accepted, rejected = history.split_suburb_batch(staged_suburbs(spark, source_dir))
     publish(rejected, root, "silver", "lga_suburb_rejected")
     table = VersionedTable(spark, root + "/silver/lga_suburb_snapshot")

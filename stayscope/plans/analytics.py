@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions import is_active
+from stayscope.functions.cleaning import null_if_token, parse_scrape_date
 from stayscope.operators.joins import bounded_broadcast
 from stayscope.operators.timeseries import growth_pct, with_previous_calendar_month
 from stayscope.plans.marts import decimal_mean
 
 NIGHTS = 30
 
+# Longest word list that sentiment scores are looked up in.
+MOST_SENTIMENT_WORDS = 5_000
+
 # Upper bounds of the nightly price bands (a price below the bound falls in
 # the band); prices of 800 and above fall in the last band.
 PRICE_BANDS = (
@@ -632,43 +636,64 @@ def host_pricing_dynamics(months: DataFrame) -> DataFrame:
     )
 
 
-# Review score bands used as a sentiment signal (scores run from 20 to 100):
-# at or above the first is a positive stay, below the second a negative one.
-POSITIVE_SCORE = 90
-NEGATIVE_SCORE = 80
-
-
-def review_sentiment(fact: DataFrame) -> DataFrame:
-    """Guest sentiment per area and month from review scores.
+def review_sentiment(reviews: DataFrame, words: DataFrame, latest: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """Positive and negative reviews per area and month, and the change of their balance from the month before.
 
-    The extracts carry review scores but no review text, so sentiment is
-    read from the score: the share of rated listing-months at or above
-    ``POSITIVE_SCORE``, the share below ``NEGATIVE_SCORE``, their difference
-    (net sentiment) and its change from the previous calendar month.
+    A review's score sums the scores of its words. The word list is a small
+    lookup that becomes part of the expression, so comments are scored where
+    they are read and only scores are shuffled. Copies of a review count once.
     """
-    score = F.col("review_scores_rating")
-    monthly = fact.groupBy("lga_name", "month_year").agg(
-        F.count(score).alias("rated_rows"),
-        F.count_if(score >= POSITIVE_SCORE).alias("_positive"),
-        F.count_if(score < NEGATIVE_SCORE).alias("_negative"),
+    lexicon = words.select("WORD", F.col("SCORE").cast("long")).limit(MOST_SENTIMENT_WORDS + 1).collect()
+    if len(lexicon) > MOST_SENTIMENT_WORDS:
+        raise ValueError(f"the word list has more than {MOST_SENTIMENT_WORDS} words")
+    scores = F.map_from_arrays(
+        F.array(*[F.lit(word) for word, _ in lexicon]).cast("array<string>"),
+        F.array(*[F.lit(score) for _, score in lexicon]).cast("array<bigint>"),
+    )
+    used = F.transform(F.regexp_extract_all(F.coalesce("COMMENTS", F.lit("")), F.lit(r"\p{L}+"), F.lit(0)), F.lower)
+    total = F.aggregate(used, F.lit(0).cast("bigint"), lambda sum_, word: sum_ + F.coalesce(F.try_element_at(scores, word), F.lit(0)))
+    scored = (
+        reviews.select(
+            "REVIEW_ID",
+            F.struct(
+                F.col("LISTING_ID").alias("listing_id"),
+                F.trunc(parse_scrape_date(null_if_token("REVIEW_DATE")), "month").alias("month_year"),
+                total.alias("score"),
+            ).alias("review"),
+        )
+        .groupBy("REVIEW_ID")
+        .agg(F.first("review").alias("review"))
+        .select("review.*")
+        .where("month_year is not null")
     )
-    rated = F.col("rated_rows").cast("double")
-    shares = monthly.select(
-        "lga_name",
-        "month_year",
-        "rated_rows",
-        F.try_divide(F.col("_positive").cast("double"), rated).alias("positive_share"),
-        F.try_divide(F.col("_negative").cast("double"), rated).alias("negative_share"),
-    ).withColumn("net_sentiment", F.col("positive_share") - F.col("negative_share"))
-    with_prev = with_previous_calendar_month(shares, ["lga_name"], ["net_sentiment"])
+    places = suburbs.where("suburb_name is not null and lga_name is not null").select("suburb_name", "lga_name").distinct()
+    located = latest.select("listing_id", "suburb_name").join(bounded_broadcast(places), "suburb_name").drop("suburb_name")
+    monthly = (
+        scored.join(located, "listing_id")
+        .groupBy("lga_name", "month_year")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_if(F.col("score") > 0).alias("positive_reviews"),
+            F.count_if(F.col("score") < 0).alias("negative_reviews"),
+        )
+        .withColumn("net_sentiment", (F.col("positive_reviews") - F.col("negative_reviews")).cast("double") / F.col("reviews"))
+    )
+    return with_previous_calendar_month(monthly, ["lga_name"], ["net_sentiment"]).select(
+        *monthly.columns, (F.col("net_sentiment") - F.col("prev_net_sentiment")).alias("sentiment_change")
+    )
+
+
+def property_type_occupancy_trend(fact: DataFrame) -> DataFrame:
+    """Occupancy per property type and month, and its change from the previous calendar month."""
+    occupancy = occupancy_by_area(fact, ("property_type", "month_year"))
+    with_prev = with_previous_calendar_month(occupancy, ["property_type"], ["occupancy_rate"])
     return with_prev.select(
-        "lga_name",
+        "property_type",
         "month_year",
-        "rated_rows",
-        "positive_share",
-        "negative_share",
-        "net_sentiment",
-        (F.col("net_sentiment") - F.col("prev_net_sentiment")).alias("net_sentiment_change"),
+        "known_active",
+        "booked_nights",
+        "occupancy_rate",
+        (F.col("occupancy_rate") - F.col("prev_occupancy_rate")).alias("occupancy_change"),
     )
 
 

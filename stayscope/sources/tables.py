@@ -44,14 +44,15 @@ def publish(
     """Write a layer table as Parquet below ``root`` and return it read back.
 
     Reading the written files back cuts the lineage, so later steps start
-    from stored data instead of recomputing the plan.
+    from stored data instead of recomputing the plan. Overwriting replaces the
+    whole table, partitions that ``df`` no longer has included.
     """
     path = table_path(root, layer, name)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def table_path(root: str, layer: str, name: str) -> str:

@@ -35,7 +35,9 @@ class VersionedTable:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_version(self) -> int:
