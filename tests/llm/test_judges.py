@@ -105,7 +105,8 @@ def test_benchmark_passages_with_exchanged_words(spark):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     rows = benchmark_overlaps(documents(spark, texts, extra=True), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.exchanged) for r in rows} == {(0, 2, 0), (1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 1, 1)}
-    assert {(r.start_word, r.end_word) for r in rows if r.doc_id == 1} == {(30, 43)}
+    # The window one word further on also differs in two words only.
+    assert {(r.start_word, r.end_word) for r in rows if r.doc_id == 1} == {(30, 44)}
     assert benchmark_overlaps(documents(spark, ODD), benchmark).count() == 0
     assert benchmark_overlaps(documents(spark, ODD), benchmark.limit(0)).count() == 0
 
