@@ -267,7 +267,14 @@ def lga_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.price_outlier_flags(listing_fact(spark, source_dir))
+    """Prices outside their area-month's fences.
+
+    The prices are stored first: the fences, their size check and the
+    comparison all read them, and the fact is computed once.
+    """
+    columns = ["listing_id", "month_year", "lga_name", "has_availability", "price_per_night"]
+    prices = _publish(spark, listing_fact(spark, source_dir).select(*columns), "gold", "listing_prices")
+    return analytics.price_outlier_flags(prices)
 
 
 def month_bounds(months: DataFrame) -> tuple[dt.date, dt.date]:
@@ -302,6 +309,11 @@ def host_pricing_dynamics(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.host_pricing_dynamics(listing_months(spark, source_dir))
 
 
+def host_listing_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price changes of each host's lasting listings, apart from changes of its portfolio."""
+    return analytics.host_listing_price_index(listing_months(spark, source_dir))
+
+
 def review_sentiment_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentiment of guest reviews per area and month, from the words they use."""
     staged = staged_listings(spark, source_dir)

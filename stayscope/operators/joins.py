@@ -14,8 +14,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table is. Above the bound the join falls back to a shuffle
+    The check counts at most ``max_rows + 1`` rows, which is cheap for a stored
+    lookup of any size; an aggregate is computed in full to be counted, so
+    store its input first. Above the bound the join falls back to a shuffle
     (sort-merge) join, where adaptive execution still splits skewed keys.
     Spark's own size estimate cannot serve here: after a join it multiplies
     the input sizes and so rules out small lookups built from joins.

@@ -532,24 +532,17 @@ def review_activity_growth(fact_with_prev: DataFrame) -> DataFrame:
 def listing_churn_by_lga(fact: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """New, continuing and dropped listings per area and month against the previous calendar month.
 
-    Presence in a month and presence shifted one month forward are unioned
-    and folded per (area, listing, month) in one aggregation, instead of a
-    full outer join of the fact with itself.
+    Each fact row marks its listing as present in its own month and as
+    present before in the next one; one aggregation per (area, month,
+    listing) folds the marks, so the fact is computed once.
     """
-    present = fact.select("lga_name", "listing_id", "month_year").distinct()
-    marks = present.select(
-        "lga_name", "listing_id", "month_year", F.lit(True).alias("now"), F.lit(False).alias("before")
-    ).unionByName(
-        present.select(
-            "lga_name",
-            "listing_id",
-            F.add_months("month_year", 1).alias("month_year"),
-            F.lit(False).alias("now"),
-            F.lit(True).alias("before"),
-        )
+    marks = F.array(
+        F.struct(F.col("month_year"), F.lit(True).alias("now"), F.lit(False).alias("before")),
+        F.struct(F.add_months("month_year", 1).alias("month_year"), F.lit(False).alias("now"), F.lit(True).alias("before")),
     )
     folded = (
-        marks.where(F.col("month_year").between(F.lit(first_month).cast("date"), F.lit(last_month).cast("date")))
+        fact.select("lga_name", "listing_id", F.inline(marks))
+        .where(F.col("month_year").between(F.lit(first_month).cast("date"), F.lit(last_month).cast("date")))
         .groupBy("lga_name", "month_year", "listing_id")
         .agg(F.max("now").alias("now"), F.max("before").alias("before"))
     )
@@ -636,6 +629,59 @@ def host_pricing_dynamics(months: DataFrame) -> DataFrame:
     )
 
 
+def host_listing_price_index(months: DataFrame) -> DataFrame:
+    """Per host and month, a price index over the listings the host had in both months, beside its mean price.
+
+    Listing-months without a host or a price above 0 are left out. A host's
+    previous month is its latest earlier one here. The index is 100 where a
+    chain starts, that is where no listing is shared with the previous month,
+    and then follows the summed price of the shared listings.
+    """
+    by_listing = Window.partitionBy("host_id", "listing_id").orderBy("month_year")
+    price = F.col("price_per_night")
+    pairs = months.where(F.col("host_id").isNotNull() & (price > 0)).select(
+        "host_id",
+        "month_year",
+        price.alias("price"),
+        F.lag("month_year").over(by_listing).alias("seen"),
+        F.lag(price).over(by_listing).alias("seen_price"),
+    )
+    # Rows are summed by the month in which their listing was last seen. Only
+    # the latest such month can be the host's previous one.
+    by_seen = pairs.groupBy("host_id", "month_year", "seen").agg(
+        F.count("*").alias("listings"), F.sum("price").alias("price"), F.sum("seen_price").alias("seen_price")
+    )
+    monthly = by_seen.groupBy("host_id", "month_year").agg(
+        F.sum("listings").alias("listings"),
+        F.sum("price").cast("double").alias("total"),
+        F.max_by(F.struct("seen", "listings", "price", "seen_price"), "seen").alias("shared"),
+    )
+    by_host = Window.partitionBy("host_id").orderBy("month_year")
+    matched = F.col("shared.seen") == F.lag("month_year").over(by_host)
+    ratio = F.col("shared.price").cast("double") / F.col("shared.seen_price").cast("double")
+    linked = monthly.select(
+        "host_id",
+        "month_year",
+        "listings",
+        F.when(matched, F.col("shared.listings")).otherwise(F.lit(0)).cast("bigint").alias("matched_listings"),
+        F.when(matched, ratio).otherwise(F.lit(1.0)).alias("ratio"),
+        (F.col("total") / F.col("listings")).alias("avg_price"),
+    )
+    starts = F.when(F.col("matched_listings") == 0, F.col("month_year"))
+    chained = linked.withColumn("chain_start", F.last(starts, ignorenulls=True).over(by_host))
+    chain = Window.partitionBy("host_id", "chain_start").orderBy("month_year")
+    return chained.select(
+        "host_id",
+        "month_year",
+        "listings",
+        "matched_listings",
+        "chain_start",
+        (F.lit(100.0) * F.product("ratio").over(chain)).alias("price_index"),
+        "avg_price",
+        (F.lit(100.0) * F.col("avg_price") / F.first("avg_price").over(chain)).alias("avg_price_index"),
+    )
+
+
 def review_sentiment(reviews: DataFrame, words: DataFrame, latest: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Positive and negative reviews per area and month, and the change of their balance from the month before.
 

@@ -25,17 +25,29 @@ def duplicate_key_report(staged: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest(df: DataFrame) -> F.Column:
+    """A SHA-256 of the whole row, equal for rows that agree in every column.
+
+    The row is written as JSON of texts: a NULL field is left out, so it
+    differs from an empty text, and names and quotes keep neighbouring values
+    apart. Instants are written in microseconds, free of any time zone.
+    """
+    fields = [
+        (F.unix_micros(c) if kind == "timestamp" else F.col(c)).cast("string").alias(c) for c, kind in df.dtypes
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256))
+
+
 def duplicate_scrape_report(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, exact repeated rows and listings scraped more than once.
 
-    Rows are compared on every column with NULL equal to NULL (a struct of
-    all columns is a non-NULL value whose NULL fields compare equal). The
-    first aggregation is keyed by file and listing, so a large file spreads
-    over many tasks.
+    Rows are compared on every column with NULL equal to NULL. Only a digest
+    of each row is shuffled, never its long texts. The first aggregation is
+    keyed by file and listing, so a large file spreads over many tasks.
     """
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    per_listing = raw.groupBy("SOURCE_FILE", "LISTING_ID").agg(
-        F.count("*").alias("n"), F.count_distinct(row).alias("d")
+    rows = raw.select("SOURCE_FILE", "LISTING_ID", _row_digest(raw).alias("digest"))
+    per_listing = rows.groupBy("SOURCE_FILE", "LISTING_ID").agg(
+        F.count("*").alias("n"), F.count_distinct("digest").alias("d")
     )
     return per_listing.groupBy(F.col("SOURCE_FILE").alias("source_file")).agg(
         F.sum("n").cast("bigint").alias("rows"),
@@ -61,34 +73,33 @@ def null_value_report(staged: DataFrame) -> DataFrame:
 def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Per month: rows delivered after the month's first delivery, listings known only from them, last arrival.
 
-    The month's first arrival is a per-month aggregate broadcast back to the
-    rows (one row per month), not a window over whole months.
+    One pass over the rows. They are counted per listing and arrival, then
+    folded by the listing's first arrival; the rows and listings found at the
+    month's earliest one are on time, and all others are late.
     """
-    rows = raw.select(
-        source_month("SOURCE_FILE").alias("month_year"), "LISTING_ID", "INGESTED_AT"
-    )
-    firsts = rows.groupBy("month_year").agg(
-        F.min("INGESTED_AT").alias("first_at"), F.max("INGESTED_AT").alias("last_at")
-    )
-    flagged = rows.join(bounded_broadcast(firsts.select("month_year", "first_at")), "month_year", "inner").withColumn("late", F.col("INGESTED_AT") > F.col("first_at"))
-    per_listing = flagged.groupBy("month_year", "LISTING_ID").agg(
-        F.count("*").alias("n"),
-        F.count_if("late").alias("late_n"),
-        F.min(F.col("late").cast("int")).alias("all_late"),
-    )
-    per_month = per_listing.groupBy("month_year").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.sum("late_n").cast("bigint").alias("late_rows"),
-        F.count_if(F.col("LISTING_ID").isNotNull() & (F.col("all_late") == 1)).alias("late_only_listings"),
+    month = ["month_year"]
+    per_arrival = (
+        raw.select(source_month("SOURCE_FILE").alias("month_year"), "LISTING_ID", F.col("INGESTED_AT").alias("at"))
+        .where("month_year is not null")
+        .groupBy(*month, "LISTING_ID", "at")
+        .agg(F.count("*").alias("n"))
+    )
+    per_listing = per_arrival.groupBy(*month, "LISTING_ID").agg(
+        F.sum("n").alias("n"), F.min_by("n", "at").alias("first_n"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    )
+    per_first_arrival = per_listing.groupBy(*month, "first_at").agg(
+        F.sum("n").alias("n"),
+        F.sum("first_n").alias("first_n"),
+        F.count("LISTING_ID").alias("listings"),
+        F.max("last_at").alias("last_at"),
     )
     # The next month starts at midnight, so whole days rounded down are the
     # calendar-day difference of the dates; no time zone enters.
-    lateness = firsts.select(
-        "month_year",
-        F.datediff(F.to_date("last_at"), F.add_months("month_year", 1)).cast("int").alias("last_arrival_days"),
-    )
-    return per_month.join(lateness, "month_year", "inner").select(
-        "month_year", "rows", "late_rows", "late_only_listings", "last_arrival_days"
+    return per_first_arrival.groupBy(*month).agg(
+        F.sum("n").alias("rows"),
+        (F.sum("n") - F.min_by("first_n", "first_at")).alias("late_rows"),
+        (F.sum("listings") - F.min_by("listings", "first_at")).alias("late_only_listings"),
+        F.datediff(F.to_date(F.max("last_at")), F.add_months("month_year", 1)).alias("last_arrival_days"),
     )
 
 
