@@ -80,7 +80,8 @@ def _try_cast(c: Column, type_name: str) -> Column:
 
 def parse_whole_number(c: Column | str) -> Column:
     """Integer text as ``int``; ``3.0`` reads as 3, a fraction or junk is NULL."""
-    value = _try_cast(_col(c), "decimal(38,10)")
+    # Eleven digits hold every int; the rest keeps small fractions from being rounded away.
+    value = _try_cast(_col(c), "decimal(38,27)")
     return F.when(value == F.floor(value), _try_cast(value, "int"))
 
 

@@ -395,8 +395,9 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_bad_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write clean rows to silver and flagged rows with reasons to a quarantine table; return the flagged."""
     raw = read_table(spark, source_dir, "listing_scrapes")
-    clean, held = reports.quarantine_split(raw, staging.staged_listing_columns(raw), staged_suburbs(spark, source_dir))
+    flagged = reports.flagged_listings(raw, staging.staged_listing_columns(raw), staged_suburbs(spark, source_dir))
     root = new_warehouse(spark, "quarantine")
+    clean, held = reports.quarantine_split(publish(flagged, root, "work", "flagged_listings"))
     publish(clean, root, "silver", "stg_listings_clean")
     return publish(held, root, "silver", "listings_quarantine")
 
@@ -440,8 +441,9 @@ def scd2_merge_step(
     as_of: str = "2021-01-01 00:00:00",
 ) -> DataFrame:
     """Apply one month's listing-months to the history built through the month before."""
-    months = listing_months(spark, source_dir)
-    table = VersionedTable(spark, new_warehouse(spark, "listing_merge") + "/silver/listings_snapshot")
+    root = new_warehouse(spark, "listing_merge")
+    months = publish(listing_months(spark, source_dir), root, "work", "listing_months")
+    table = VersionedTable(spark, root + "/silver/listings_snapshot")
     before = table.write(
         history.listing_history_backfill(months.where(F.col("month_year") <= F.lit(history_through).cast("date"))),
         note="history",
@@ -486,7 +488,7 @@ def listing_version_as_of(spark: SparkSession, source_dir: str, t: str = "2020-1
 
 
 def point_in_time_listing_join(spark: SparkSession, source_dir: str) -> DataFrame:
-    months = listing_months(spark, source_dir)
+    months = _publish(spark, listing_months(spark, source_dir), "work", "listing_months")
     return history.point_in_time_join(months, history.listing_history_backfill(months))
 
 

@@ -32,11 +32,6 @@ def duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(complete).groupBy(*cols).agg(F.count("*").alias("n")).where(F.col("n") > 1)
 
 
-def nulls(df: DataFrame, column: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def _report_rows(model: str, failures: dict[Check, F.Column], counted: DataFrame) -> DataFrame:
     pairs = F.array(
         *[

@@ -33,11 +33,6 @@ def with_previous_calendar_month(
     return out
 
 
-def previous_observed(df: DataFrame, keys: Sequence[str], value: str, month: str = "month_year") -> Column:
-    """``value`` of the same keys' latest earlier row, skipping missing months."""
-    return F.lag(value).over(Window.partitionBy(*keys).orderBy(month))
-
-
 def growth_pct(current: Column | str, previous: Column | str) -> Column:
     """``(current - previous) / previous * 100`` as a double; NULL when previous is 0 or either is NULL."""
     cur = F.col(current) if isinstance(current, str) else current

@@ -58,7 +58,8 @@ def run_full_refresh(
     )
 
     # histories
-    months = models.listing_months(stg_listings)
+    # Stored once: the history, the dimension and the fact all start from it.
+    months = publish(models.listing_months(stg_listings), root, "work", "listing_months")
     listing_table = VersionedTable(spark, f"{root}/silver/listings_snapshot")
     keep("silver", "listings_snapshot", listing_table.write(history.listing_history_backfill(months), note="backfill"))
     keep(

@@ -167,11 +167,8 @@ def census_coverage_gaps(codes_raw: DataFrame, g01: DataFrame, g02: DataFrame) -
     )
 
 
-QUARANTINE_REASONS = ("bad_date", "bad_number", "bad_price", "missing_price", "unmapped_suburb")
-
-
-def with_quarantine_reasons(raw: DataFrame, staged_columns: list, suburbs: DataFrame) -> tuple[DataFrame, dict]:
-    """Raw listing rows beside their staged values and the reasons they cannot be trusted.
+def flagged_listings(raw: DataFrame, staged_columns: list, suburbs: DataFrame) -> DataFrame:
+    """Staged listing rows with their source texts and the reasons they cannot be trusted.
 
     Reasons: ``missing_price`` (no price given), ``bad_price`` (a price that
     is not a number), ``bad_date`` (a date no format reads), ``bad_number``
@@ -203,21 +200,17 @@ def with_quarantine_reasons(raw: DataFrame, staged_columns: list, suburbs: DataF
             F.when(F.col("_known_suburb").isNull(), F.lit("unmapped_suburb")),
         )
     )
-    return joined.withColumn("reasons", reasons), names
-
-
-def quarantine_split(raw: DataFrame, staged_columns: list, suburbs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw listing rows into clean staged rows and flagged rows with their reasons."""
-    flagged, names = with_quarantine_reasons(raw, staged_columns, suburbs)
-    clean = flagged.where(F.size("reasons") == 0).select(
-        *[F.col(names[c]).alias(c) for c in STAGED_LISTING_COLUMNS]
-    )
-    held = flagged.where(F.size("reasons") > 0).select(
-        F.col(names["listing_id"]).alias("listing_id"),
+    return joined.select(
+        *[F.col(names[c]).alias(c) for c in STAGED_LISTING_COLUMNS],
         F.col("SOURCE_FILE").alias("source_file"),
         F.col("PRICE").alias("price_text"),
         F.col("SCRAPED_DATE").alias("date_text"),
-        "reasons",
+        reasons.alias("reasons"),
     )
-    return clean, held
 
+
+def quarantine_split(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split flagged listing rows into clean staged rows and those held back with their reasons."""
+    clean = flagged.where(F.size("reasons") == 0).select(*STAGED_LISTING_COLUMNS)
+    held = flagged.where(F.size("reasons") > 0)
+    return clean, held.select("listing_id", "source_file", "price_text", "date_text", "reasons")

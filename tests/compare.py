@@ -12,10 +12,6 @@ import duckdb
 def _norm(value):
     if value is None:
         return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if isinstance(value, Decimal):
-        return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(value, dt.date):
@@ -32,7 +28,10 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__) if v is not None else "", v if not isinstance(v, float) else round(v, 6)) for v in row)
+    def part(v):
+        return round(float(v), 6) if isinstance(v, (float, Decimal)) else v
+
+    return tuple((v is None, type(part(v)).__name__ if v is not None else "", part(v)) for v in row)
 
 
 def normalized_rows(rows) -> list[tuple]:
@@ -60,6 +59,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
         for x, y in zip(a, e):
             if isinstance(x, float) or isinstance(y, float):
                 assert x is not None and y is not None, (a, e)
-                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (a, e)
+                assert math.isnan(x) == math.isnan(y), (a, e)
+                assert math.isnan(x) or math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (a, e)
             else:
                 assert x == y, (a, e)

@@ -36,6 +36,7 @@ def test_parse_money(spark):
 
 
 def test_parse_whole_number(spark):
+    assert column(spark, ["3.00000000001", "2147483647", "99999999999999"], parse_whole_number) == [None, 2147483647, None]
     assert column(spark, ["3", "3.0", "3.5", "", "NA", "x", None], parse_whole_number) == [3, 3, None, None, None, None, None]
 
 

@@ -50,3 +50,19 @@ def test_fact_shuffles_listing_rows_once(spark, data_root):
     plan = plan_text(jobs.listing_fact(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
     assert len(re.findall(r"(?<!Broadcast)Exchange \(", plan)) == 1
     assert plan.count("BroadcastExchange") >= 2
+
+
+def test_churn_deduplicates_the_listings_once(spark, data_root):
+    plan = plan_text(jobs.listing_churn_by_lga(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    assert plan.count("Window (") == 1
+
+
+def test_late_arrivals_read_the_rows_once(spark, data_root):
+    plan = plan_text(jobs.late_arrival_report(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
+
+
+def test_repeated_rows_are_found_without_shuffling_their_texts(spark, data_root):
+    plan = plan_text(jobs.duplicate_scrape_report(spark, f"{data_root}/sf0.001"))
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert exchanges and not any("DESCRIPTION" in columns for columns in exchanges)
