@@ -9,13 +9,13 @@ Eight bins make a band; documents equal in a band share a bucket.
 A bucket never emits all its pairs. It emits stars: each member against one
 centre, in several turns. The first centre is the least ``doc_id``, later ones
 the members with most links found so far, which are the originals that copies
-derive from. Stars join nearly all groups; what they leave is compared
-directly: members of one bucket that are still in different groups. Every
-candidate is confirmed on the full shingle sets. Documents with equal sets are
-folded into one beforehand, however many there are.
+derive from. Every candidate is confirmed on the full shingle sets. Documents
+with equal sets are folded into one beforehand, however many there are.
 
-With 64 bands a pair at exactly the threshold is missed as a candidate about
-eight times in a million.
+With 64 bands a pair at exactly the threshold shares no bucket about eight times
+in a million. Within a bucket, a document that is near the threshold of others
+but of no centre can stay apart; this is the price of a pair count that grows
+with the bucket and not with its square.
 """
 
 from __future__ import annotations
@@ -150,20 +150,6 @@ def _star(members: DataFrame, rank) -> DataFrame:
     )
 
 
-def _still_apart(members: DataFrame, sizes: DataFrame, reached: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no group yet, and whose set sizes allow a
-    link. Pairs within a group need no test: their link would change nothing."""
-    grouped = members.join(reached, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    parted = stored(grouped.join(mixed.select("bucket"), "bucket").join(sizes, "doc_id"), "apart")
-    left = parted.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("n_shingles").alias("size_a"))
-    right = parted.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("n_shingles").alias("size_b"))
-    possible = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    return left.join(right, "bucket").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & possible).select("a", "b").distinct()
-
-
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of their shingle sets
     of at least ``percent`` %.
@@ -208,11 +194,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         pairs = pairs.unionByName(more)
 
     reached = components(links)
-    sizes = named.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    rest = stored(_still_apart(members, sizes, reached, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    late = stored(_confirmed(rest, sets, percent), "links")
-    if not late.isEmpty():
-        reached = components(reached.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
     groups = folded.join(reached, F.col("first_doc") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_doc").alias("group_id")
     )
