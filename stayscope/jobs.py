@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stayscope.operators import scd2
 from stayscope.operators.quality import run_checks
 from stayscope.plans.checks import DECLARED_CHECKS
-from stayscope.plans import analytics, history, marts, models, reports, staging
+from stayscope.plans import analytics, history, location, marts, models, reports, revisions, staging
 from stayscope.session import new_warehouse
 from stayscope.sources.tables import publish, read_table
 from stayscope.sources.versions import VersionedTable
@@ -334,6 +334,26 @@ def suburb_occupancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.suburb_occupancy_trend(listing_fact(spark, source_dir))
 
 
+def locate_unmapped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The closest mapped suburb of each listing that the suburb map cannot place."""
+    raw = read_table(spark, source_dir, "listing_scrapes")
+    latest = models.latest_listing_overall(staging.stage_listings(raw))
+    return location.locate_unmapped_listings(raw, latest, staged_suburbs(spark, source_dir))
+
+
+def mart_revision_history(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Republish the area mart after every delivery and return the log of revised figures.
+
+    With the ``table_root`` of earlier runs only newer deliveries are applied.
+    """
+    return revisions.mart_revision_history(
+        read_table(spark, source_dir, "listing_scrapes"),
+        staged_suburbs(spark, source_dir),
+        lga_profile(spark, source_dir),
+        table_root or new_warehouse(spark, "mart_revisions"),
+    )
+
+
 # ---------------------------------------------------------------- checks and load reports
 
 

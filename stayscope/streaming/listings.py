@@ -54,7 +54,7 @@ def _persisted(handler: Callable) -> Callable:
     return run
 
 
-def _run(stream: DataFrame, handler: Callable, checkpoint: str, mode: str = "append") -> None:
+def run_batches(stream: DataFrame, handler: Callable, checkpoint: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handler)
@@ -79,7 +79,7 @@ class LoadAudit:
             F.min("INGESTED_AT").cast("timestamp").alias("first_ingested_at"),
             F.max("INGESTED_AT").cast("timestamp").alias("last_ingested_at"),
         )
-        _run(counts, lambda df, batch_id: self.table.write(df, note=f"batch {batch_id}"), self.checkpoint, "complete")
+        run_batches(counts, lambda df, batch_id: self.table.write(df, note=f"batch {batch_id}"), self.checkpoint, "complete")
 
     def result(self) -> DataFrame:
         return self.table.latest()
@@ -120,7 +120,7 @@ class NeighbourhoodMartStream:
         self.mart.write(marts.finish_neighbourhood(stored), note=f"batch {batch_id}")
 
     def run(self, rows: DataFrame) -> None:
-        _run(rows, _persisted(self._batch), self.checkpoint)
+        run_batches(rows, _persisted(self._batch), self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.mart.latest()
@@ -167,7 +167,7 @@ class ListingHistoryStream:
         self.table.write(rebuilt, note=f"batch {batch_id}")
 
     def run(self, rows: DataFrame) -> None:
-        _run(rows, _persisted(self._batch), self.checkpoint)
+        run_batches(rows, _persisted(self._batch), self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.table.latest()
