@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.functions import source_month
 from stayscope.operators import scd2
 from stayscope.operators.quality import run_checks
 from stayscope.plans.checks import DECLARED_CHECKS
-from stayscope.plans import analytics, history, location, marts, models, reports, revisions, staging
+from stayscope.plans import analytics, history, location, marts, models, pricing, reports, revisions, staging
 from stayscope.session import new_warehouse
 from stayscope.sources.tables import publish, read_table
 from stayscope.sources.versions import VersionedTable
@@ -341,6 +342,14 @@ def locate_unmapped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return location.locate_unmapped_listings(raw, latest, staged_suburbs(spark, source_dir))
 
 
+def price_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What capacity, room type, area, month and each amenity add to the nightly price."""
+    raw = read_table(spark, source_dir, "listing_scrapes")
+    amenities = pricing.listing_month_amenities(raw, F.col("LISTING_ID").cast("bigint"), source_month("SOURCE_FILE"))
+    rows = pricing.priced_traits(listing_fact(spark, source_dir), amenities)
+    return pricing.price_drivers(_publish(spark, rows, "work", "priced_traits"))
+
+
 def mart_revision_history(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
     """Republish the area mart after every delivery and return the log of revised figures.
 
