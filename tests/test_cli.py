@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
+
+import duckdb
 
 from stayscope import jobs
 from stayscope.__main__ import available_jobs, main
+from stayscope.sources.landing import LISTING_FILE_COLUMNS
+from stayscope.sources.tables import SOURCE_TABLES
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -21,3 +26,24 @@ def test_cli_lists_only_jobs_returning_frames():
     names = set(available_jobs())
     assert {"neighbourhood_monthly_mart", "listing_history_backfill", "review_sentiment_tracking"} <= names
     assert "month_bounds" not in names
+
+
+def test_cli_loads_raw_files(spark, data_root):
+    root = Path(tempfile.mkdtemp(prefix="cli-files-"))
+    (root / "in" / "listings").mkdir(parents=True)
+    source = f"{data_root}/sf0.001"
+    for name in SOURCE_TABLES[1:]:
+        duckdb.sql(f"COPY (FROM '{source}/{name}.parquet') TO '{root}/in/{name}.csv' (HEADER)")
+    month = f"SELECT {', '.join(LISTING_FILE_COLUMNS)} FROM '{source}/listing_scrapes.parquet' WHERE SOURCE_FILE = 'listings/05_2020.csv'"
+    duckdb.sql(f"COPY ({month}) TO '{root}/in/listings/05_2020.csv' (HEADER)")
+    rows = duckdb.sql(f"SELECT count(*) FROM ({month})").fetchall()[0][0]
+    assert rows > 0
+
+    main(["ingest", f"{root}/in/listings", f"{root}/ingested"])
+    main(["ingest", f"{root}/in/listings", f"{root}/ingested"])
+    assert spark.read.parquet(f"{root}/ingested/bronze/listings").count() == rows
+
+    main(["refresh", f"{root}/in", f"{root}/warehouse"])
+    assert spark.read.parquet(f"{root}/warehouse/silver/stg_listings").count() == rows
+    mart = spark.read.parquet(f"{root}/warehouse/gold/dm_listing_neighbourhood")
+    assert [str(r[0]) for r in mart.select("month_year").distinct().collect()] == ["2020-05-01"]
