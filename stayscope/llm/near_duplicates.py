@@ -6,16 +6,18 @@ borrow from a filled one, each along its own fixed random order (optimal
 densification), so short texts collide as often as their similarity says.
 Eight bins make a band; documents equal in a band share a bucket.
 
-A bucket never emits all its pairs. It emits stars: each member against one
-centre, in several turns. The first centre is the least ``doc_id``, later ones
-the members with most links found so far, which are the originals that copies
-derive from. Every candidate is confirmed on the full shingle sets. Documents
-with equal sets are folded into one beforehand, however many there are.
+Buckets first emit stars: each member against one centre, in several turns.
+The first centre is the least ``doc_id``, later ones the members with most links
+found so far, which are the originals that copies derive from. Stars join nearly
+all groups. What they leave is compared in full: each member outside the largest
+group of its bucket with all members of other groups. Most of these pairs are
+ruled out by parity sketches, which never differ in more bits than the sets
+differ in shingles; the others, like all candidates, are confirmed on the full
+shingle sets. Documents with equal sets are folded into one beforehand, however
+many there are.
 
 With 64 bands a pair at exactly the threshold shares no bucket about eight times
-in a million. Within a bucket, a document that is near the threshold of others
-but of no centre can stay apart; this is the price of a pair count that grows
-with the bucket and not with its square.
+in a million. All links within buckets are found.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ BINS_LOG2 = 9
 BINS = 1 << BINS_LOG2
 BANDS = 64
 STARS = 3
+SKETCH_LOG2 = 10
 FIRST_TRIES = 12
 
 
@@ -82,6 +85,14 @@ def signature(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
     return least
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash range: whether it holds an odd number
+    of the shingles. A shingle in only one of two sets flips one bit."""
+    parts = (shingles >> np.uint64(64 - SKETCH_LOG2)).astype(np.int64)
+    odd = np.bincount(parts, minlength=1 << SKETCH_LOG2) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = borrowing_orders()
@@ -117,8 +128,10 @@ def _sets(width: int):
         for batch, sets in shingle_sets(batches, width):
             lengths = np.r_[0, np.cumsum([len(x) for x in sets])].astype(np.int32)
             values = pa.array(np.concatenate(sets).view(np.int64))
+            sketches = pa.array([parity_sketch(x) for x in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(lengths), values)], names=["doc_id", "shingles"]
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(lengths), values), pa.array(np.diff(lengths)), sketches],
+                names=["doc_id", "shingles", "size", "sketch"],
             )
 
     return rows
@@ -150,6 +163,39 @@ def _star(members: DataFrame, rank) -> DataFrame:
     )
 
 
+def _still_apart(members: DataFrame, sets: DataFrame, reached: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but no group yet, but for those whose sizes or
+    sketches exclude a link. Pairs within a group need no test: their link would
+    change nothing."""
+    grouped = members.join(reached, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    mixed = (
+        grouped.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("n_groups"))
+        .where("n_groups > 1")
+        .select("bucket", "largest")
+    )
+    parted = stored(grouped.join(mixed, "bucket").join(sets.select("doc_id", "size", "sketch"), "doc_id"), "apart")
+    outer = parted.where("component <> largest").alias("x")
+    # Two members outside the largest group meet once, from the greater component.
+    once = F.expr("x.component <> y.component and (y.component = y.largest or x.component > y.component)")
+    # Sets are alike enough if they differ in at most this share of their sizes' sum.
+    differing = sum(
+        F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range((1 << SKETCH_LOG2) // 64)
+    )
+    both = F.col("x.size") + F.col("y.size")
+    sizes = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    possible = sizes & ((100 + percent) * differing <= (100 - percent) * both)
+    return (
+        outer.join(parted.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & once & possible)
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of their shingle sets
     of at least ``percent`` %.
@@ -176,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     candidates = members.select("doc_id").distinct()
     sets = stored(
         texts.join(candidates, "doc_id", "left_semi")
-        .mapInArrow(_sets(width), "doc_id bigint, shingles array<bigint>")
+        .mapInArrow(_sets(width), "doc_id bigint, shingles array<bigint>, size int, sketch array<bigint>")
         .dropDuplicates(["doc_id"]),
         "shingles",
     )
@@ -194,6 +240,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         pairs = pairs.unionByName(more)
 
     reached = components(links)
+    rest = stored(_still_apart(members, sets, reached, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    late = stored(_confirmed(rest, sets, percent), "links")
+    if not late.isEmpty():
+        reached = components(reached.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
     groups = folded.join(reached, F.col("first_doc") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_doc").alias("group_id")
     )

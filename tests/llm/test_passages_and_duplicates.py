@@ -97,6 +97,19 @@ def test_near_duplicates_equal_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_duplicates_of_few_members_of_a_large_group(spark):
+    texts = {}
+    for family in range(6):
+        base = prose(500 + family, 150)
+        for copy in range(40):
+            near = edited(base, 0.03, copy)
+            texts[1000 * family + copy] = near
+            if copy >= 30:
+                texts[1000 * family + 500 + copy] = edited(near, 0.045, 100 + copy)
+    rows = near_duplicate_groups(documents(spark, texts.items()), 2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == linked_groups(texts, 2)
+
+
 def test_near_duplicates_in_odd_rows(spark):
     rows = near_duplicate_groups(documents(spark, ODD), 2).collect()
     assert len(rows) == len(ODD)
