@@ -252,6 +252,23 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel | None = None)
     return texts.mapInArrow(_found(model or fit_personal_data()), f"doc_id bigint, spans {SPANS}")
 
 
+def _merged(spans: list[dict]) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the stretches that the spans cover, in order.
+    Spans that overlap make one stretch, of the longest one's kind."""
+    merged, longest = [], 0
+    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        kind, start, end = span["kind"], span["start"], span["end"]
+        if merged and start < merged[-1][2]:
+            before = merged.pop()
+            kind = kind if end - start > longest else before[0]
+            longest = max(longest, end - start)
+            merged.append((kind, before[1], max(before[2], end)))
+        else:
+            longest = end - start
+            merged.append((kind, start, end))
+    return merged
+
+
 def _masked(model: PersonalDataModel, schema_names: list[str]):
     find = _found(model)
 
@@ -263,9 +280,8 @@ def _masked(model: PersonalDataModel, schema_names: list[str]):
             spans = [x for part in found for x in part.column("spans").to_pylist()]
             texts = []
             for text, own in zip(batch.column(place).to_pylist(), spans):
-                for span in sorted(own, key=lambda s: (-s["start"], -s["end"])):
-                    if span["end"] <= len(text):
-                        text = text[: span["start"]] + f"<{span['kind']}>" + text[span["end"] :]
+                for kind, start, end in reversed(_merged(own)):
+                    text = text[:start] + f"<{kind}>" + text[end:]
                 texts.append(text)
             columns = list(batch.columns)
             columns[place] = pa.array(texts, batch.schema.field(place).type)
@@ -276,5 +292,6 @@ def _masked(model: PersonalDataModel, schema_names: list[str]):
 
 def mask_personal_data(docs: DataFrame, model: PersonalDataModel | None = None) -> DataFrame:
     """The same rows and columns with each span in ``text`` replaced by its
-    kind, such as ``<email>``. NULL texts stay NULL."""
+    kind, such as ``<email>``; spans that overlap are replaced as one. NULL
+    texts stay NULL."""
     return docs.mapInArrow(_masked(model or fit_personal_data(), docs.columns), docs.schema)

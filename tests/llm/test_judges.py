@@ -86,6 +86,17 @@ def test_learned_finder_adds_spans(spark):
     assert masked.where("doc_id = 2").first().text == "Please call <phone> before noon, or write to <email>."
 
 
+def test_overlapping_personal_data_is_masked_as_one(spark):
+    # Made up for the test: numbers and addresses that two patterns match.
+    texts = {
+        "+33.1.42.68.53.00 demain matin merci": "<phone> demain matin merci",
+        "user@192.168.1.1 is the login": "<email> is the login",
+        "user@192.168.1.1": "<email>",
+    }
+    masked = mask_personal_data(documents(spark, enumerate(texts))).collect()
+    assert [r.text for r in sorted(masked, key=lambda r: r.doc_id)] == list(texts.values())
+
+
 def test_personal_data_in_odd_rows(spark):
     assert find_personal_data(documents(spark, ODD)).count() == len(ODD)
     masked = mask_personal_data(documents(spark, ODD)).collect()
