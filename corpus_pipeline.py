@@ -3,9 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, sf_dir)`` and
 returns a DataFrame that is stored and read back as the next step's ``docs``;
 ``sf_dir`` is the folder of landed tables. All steps but the last return the
-columns of ``docs``. Rows without ``doc_id`` cannot be named by a decision that
-compares documents, so such decisions let them pass; rows that repeat a
-``doc_id`` stay or go together.
+columns of ``docs``. Each row is judged by its own text, whether its ``doc_id``
+is missing or repeated.
 """
 
 from __future__ import annotations
@@ -26,10 +25,23 @@ from stayscope.sources.tables import read_table
 LEAST_QUALITY = 0.3
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for those whose ``doc_id`` is among the dropped."""
-    gone = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["dropped_id"], "left_anti")
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number of its own for each row."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The texts, with the row's number as ``doc_id``."""
+    return numbered.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose number is not among the dropped ``doc_id``."""
+    gone = dropped.select(F.col("doc_id").alias(ROW)).distinct()
+    return numbered.join(gone, ROW, "left_anti").drop(ROW)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +52,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose sets of five-word shingles
-    are at least 80 % alike."""
-    groups = near_duplicate_groups(docs, width=5, percent=80)
-    return _without(docs, groups.where("not kept and doc_id is not null"))
+    """Keep the document with the least ``doc_id`` of each group whose sets of
+    five-word shingles are at least 80 % alike."""
+    numbered = _numbered(docs)
+    groups = near_duplicate_groups(_by_row(numbered), width=5, percent=80).select(F.col("doc_id").alias(ROW), "component_id")
+    named = stored(groups.join(numbered.select(ROW, F.col("doc_id").cast("long").alias("doc_id")), ROW), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = named.groupBy("component_id").agg(F.min(order)[ROW].alias("doc_id"))
+    return _without(numbered, named.select(F.col(ROW).alias("doc_id")).join(first, "doc_id", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return _without(docs, benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    numbered = _numbered(docs)
+    return _without(numbered, benchmark_overlaps(_by_row(numbered), read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

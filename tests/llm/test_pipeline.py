@@ -35,6 +35,17 @@ def test_each_stage_takes_effect(spark):
     assert left == [good, good - {200}, good - {200, 201}, good - {200, 201}, good - {200, 201}]
 
 
+def test_rows_without_or_with_repeated_ids_are_judged_alone(spark):
+    leak = prose(201, 40) + " " + prose(77, 20)
+    texts = [(None, prose(3, 80) + " end"), (1, prose(3, 80)), (None, leak), (2, leak + " more"), (2, prose(5, 80))]
+    docs = documents(spark, texts, extra=True)
+    folder = landed(spark, docs)
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, folder)
+    assert {(r.doc_id, r.text) for r in left.collect()} == {texts[1], texts[3], texts[4]}
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert {(r.doc_id, r.text) for r in left.collect()} == {texts[0], texts[1], texts[4]}
+
+
 def test_odd_rows_and_no_rows(spark):
     for texts in (ODD, []):
         docs = documents(spark, texts, extra=True)
