@@ -26,6 +26,7 @@ REPEAT_WIDTH = 5
 KEPT_SHARE = 0.75
 STEPS = 4
 LEAST_GROUP = 60
+ALL_LANGUAGES = "*"
 ACCURACY = 2000
 
 # Statistics as they enter the distance: expression and least spread, below
@@ -168,25 +169,33 @@ def find_outliers(docs: DataFrame) -> DataFrame:
     distribution, at least) and ``outlier``.
 
     Sources with fewer than 60 documents of a language are judged together; if
-    they are still fewer, nobody is rejected and ``distance`` is NULL. NULL
-    languages and sources are kinds of their own. Texts without a word have no
+    they are still fewer, they are judged against all documents of all
+    languages. Only if those are fewer than 60, nobody is rejected and
+    ``distance`` is NULL. NULL and empty languages count as one, as do sources. Texts without a word have no
     statistics to judge and are no outliers here.
     """
     statistics = stored(text_statistics(docs), "statistics")
     vector = F.array(*(F.expr(expression).cast("double") for expression, _ in VECTOR.values()))
-    named = statistics.withColumn("lang_key", F.coalesce("lang", F.lit("")))
-    sizes = named.where("n_words > 0").groupBy("lang_key", "source").agg(F.count("*").alias("size"))
-    kinds = sizes.select(
-        "lang_key",
-        F.coalesce("source", F.lit("")).alias("source_key"),
-        F.when(F.col("size") >= LEAST_GROUP, F.concat(F.lit("="), F.coalesce("source", F.lit("")))).otherwise("").alias("kind"),
-    ).distinct()
+    named = statistics.withColumns(
+        {"lang_key": F.coalesce("lang", F.lit("")), "source_key": F.coalesce("source", F.lit(""))}
+    )
+    sizes = named.where("n_words > 0").groupBy("lang_key", "source_key").agg(F.count("*").alias("size"))
+    large = F.col("size") >= LEAST_GROUP
+    rest = sizes.where(~large).groupBy("lang_key").agg(F.sum("size").alias("rest"))
+    kind = (
+        F.when(large, F.concat(F.lit("="), "source_key")).when(F.col("rest") >= LEAST_GROUP, "").otherwise(ALL_LANGUAGES)
+    )
+    kinds = stored(sizes.join(rest, "lang_key", "left").select("lang_key", "source_key", kind.alias("kind")), "kinds")
     told = (
-        named.withColumn("source_key", F.coalesce("source", F.lit("")))
-        .join(kinds, ["lang_key", "source_key"], "left")
+        named.join(kinds, ["lang_key", "source_key"], "left")
+        .withColumn("lang_key", F.when(F.col("kind") == ALL_LANGUAGES, "").otherwise(F.col("lang_key")))
         .withColumn("x", F.when(F.col("n_words") > 0, vector))
     )
-    vectors = stored(told.where("n_words > 0").select(F.col("lang_key").alias("lang"), "kind", "x"), "vectors")
+    worded = told.where("n_words > 0").select(F.col("lang_key").alias("lang"), "kind", "x")
+    if not kinds.where(F.col("kind") == ALL_LANGUAGES).isEmpty():
+        everything = worded.select(F.lit("").alias("lang"), F.lit(ALL_LANGUAGES).alias("kind"), "x")
+        worded = worded.where(F.col("kind") != ALL_LANGUAGES).unionByName(everything)
+    vectors = stored(worded, "vectors")
     enough = vectors.groupBy("lang", "kind").count().where(F.col("count") >= LEAST_GROUP).drop("count")
     estimates = stored(_first_estimates(vectors).join(enough, ["lang", "kind"]), "estimates")
     for _ in range(STEPS):

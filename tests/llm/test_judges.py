@@ -133,6 +133,20 @@ def test_outliers_leave_ordinary_texts(spark):
     assert row.distance is None and not row.outlier
 
 
+def test_outliers_of_a_rare_language(spark):
+    texts = [(i, prose(i, 60 + i % 50)) for i in range(200)]
+    texts += [(900, " ".join(w + "%%%" for w in prose(900, 80).split()))]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "if(doc_id >= 195, 'xx', lang) lang", "source")
+    rows = find_outliers(docs).collect()
+    assert {r.doc_id for r in rows if r.outlier} == {900}
+
+
+def test_documents_without_source_are_judged_once(spark):
+    texts = [(i, prose(i, 60 + i % 50)) for i in range(80)]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "lang", "if(doc_id < 70, null, '') source")
+    assert sorted(r.doc_id for r in find_outliers(docs).collect()) == list(range(80))
+
+
 def test_outliers_in_odd_rows(spark):
     odd = documents(spark, ODD).selectExpr("doc_id", "text", "if(doc_id = 4, null, lang) lang", "nullif(source, 'web') source")
     assert find_outliers(odd).count() == len(ODD)
