@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from stayscope.llm import line_quality, toxicity
 from stayscope.llm.benchmark_overlap import benchmark_overlaps
+from stayscope.llm.lexical_search import rank_documents
 from stayscope.llm.near_duplicates import near_duplicate_groups
 from stayscope.llm.outliers import find_outliers
 from stayscope.llm.packing import pack_documents
 from stayscope.llm.page_archive import read_headers, read_payloads, write_archive
 from stayscope.llm.personal_data import KINDS, find_personal_data
 from stayscope.llm.repeated_passages import remove_repeated_passages
+from stayscope.llm.shards import assign_shards
 from stayscope.llm.token_files import read_token_files, write_token_files
 from stayscope.llm.tokens import tokenizer_path
 from stayscope.session import new_warehouse
@@ -115,3 +117,22 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     number = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
     counts = [number(kind).alias(f"n_{kind}") for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best, by their terms."""
+    return rank_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), top=50)
+
+
+def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents dealt to eight shards of nearly equal bytes, equal texts
+    together."""
+    return assign_shards(read_table(spark, source_dir, "documents"), shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

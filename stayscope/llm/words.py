@@ -20,6 +20,9 @@ LONG_WORD = 48
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII characters that are neither letters nor digits.
+SIGN = np.zeros(256, dtype=bool)
+SIGN[[b for b in range(128) if not chr(b).isalnum()]] = True
 MARK = np.zeros(256, dtype=bool)
 MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 # A-Z to a-z, everything else unchanged.
@@ -74,9 +77,10 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_b
             at = end
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find the words of every document in a block."""
-    inside = ~SPACE[data]
+def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> Words:
+    """Find the words of every document in a block: runs of bytes that
+    ``between`` doesn't mark."""
+    inside = ~between[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     borders = offsets[:-1]
