@@ -11,6 +11,7 @@ those partitions of the landed rows, and written as a new table version.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stayscope.functions import source_month
 from stayscope.operators import scd2
 from stayscope.operators.joins import bounded_broadcast
 from stayscope.plans import history, marts, models, staging
+from stayscope.sources.segments import SegmentedTable, differing_keys
 from stayscope.sources.tables import publish
 from stayscope.sources.versions import VersionedTable
 
@@ -127,50 +129,74 @@ class NeighbourhoodMartStream:
 
 
 class ListingHistoryStream:
-    """The listing change history, rebuilt for the listings each delivery touches.
-
-    A late delivery for an earlier month can change the listing-month
-    choice and every later version of a listing. Each batch therefore
-    recomputes the listing-months of the months it touched (reading only
-    those months' landed rows) into a month-partitioned listing-months
-    table, then derives the touched listings' versions again from that
-    compact table and replaces their old versions; other listings' versions
-    are kept.
+    """The listing change history, kept as one readable state per delivery.
+
+    A delivery is all rows that arrived at one time. The latest scrape of a
+    listing and month can be chosen from the row kept so far and the new ones,
+    so only the stored listing-months of the delivery's buckets are read, never
+    earlier raw rows. Their versions are derived again, which also corrects the
+    months after a late row, and the buckets whose versions changed are
+    rewritten; all others keep their files.
+
+    Both tables note the delivery with each state. After a stop within a
+    delivery, each goes on from what it has recorded.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.landed = f"{root}/bronze/listings_stream"
-        self.months = f"{root}/silver/listing_months_stream"
-        self.table = VersionedTable(spark, f"{root}/silver/listings_snapshot")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self.checkpoint = f"{root}/_checkpoints/listing_history"
+        self.months: SegmentedTable | None = None
+        self.history: SegmentedTable | None = None
+
+    def _open(self, rows: DataFrame) -> None:
+        """Both tables, with the types that these listing rows lead to."""
+        months = staging.stage_listings(rows)
+        table = lambda name, df: SegmentedTable(self.spark, f"{self.root}/silver/{name}", df.schema, history.LISTING_KEY, self.buckets)
+        self.months = table("listing_months_stream", months)
+        self.history = table("listings_snapshot", history.listing_history_backfill(months))
+
+    def _deliver(self, rows: DataFrame, note: str) -> None:
+        if self.history.position(note) is not None:
+            return
+        if self.months.position(note) is None:
+            new = staging.stage_listings(rows)
+            buckets = self.months.touched(new)
+            self.months.replace(models.listing_months(self.months.read(buckets=buckets).unionByName(new)), buckets, note)
+        state = self.months.position(note)
+        buckets = self.months.changed_buckets(state - 1, state) if state else set(self.months.states()[0][1])
+        fresh = history.listing_history_backfill(self.months.read(state, buckets))
+        changed = differing_keys(self.history.read(buckets=buckets), fresh, history.LISTING_KEY)
+        self.history.replace(fresh, self.history.touched(changed), note)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, self.landed)
-        touched_months = [r[0] for r in batch.select(source_month("SOURCE_FILE")).distinct().collect() if r[0] is not None]
-        if not touched_months:
-            return
-        raw = read_landed(self.spark, self.landed, touched_months).drop("month_year")
-        (
-            models.listing_months(staging.stage_listings(raw))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_year")
-            .parquet(self.months)
-        )
-        touched = batch.select(F.col("LISTING_ID").cast("bigint").alias("listing_id")).distinct()
-        months = self.spark.read.parquet(self.months).join(touched, "listing_id", "left_semi")
-        rebuilt = history.listing_history_backfill(months)
-        previous = self.table.latest()
-        if previous is not None:
-            rebuilt = previous.join(touched, "listing_id", "left_anti").unionByName(rebuilt)
-        self.table.write(rebuilt, note=f"batch {batch_id}")
+        arrivals = [r[0] for r in batch.select("INGESTED_AT").distinct().orderBy("INGESTED_AT").collect()]
+        for arrival in arrivals:
+            self._deliver(batch.where(F.col("INGESTED_AT").eqNullSafe(F.lit(arrival))), str(arrival))
 
     def run(self, rows: DataFrame) -> None:
+        self._open(rows)
         run_batches(rows, _persisted(self._batch), self.checkpoint)
 
     def result(self) -> DataFrame:
-        return self.table.latest()
+        return self.history.read()
+
+    def deliveries(self) -> DataFrame:
+        """Per delivery: the history's rows after it, and the listings whose
+        versions it changed, from the stored states. Comparing two states reads
+        only the segments that they don't share."""
+        out = []
+        for state, (note, _) in enumerate(self.history.states()):
+            buckets = self.history.changed_buckets(state - 1, state) if state else None
+            before = self.history.read(state - 1, buckets) if state else self.history.read(-1, ())
+            changed = differing_keys(before, self.history.read(state, buckets), history.LISTING_KEY, ignored=["scd_id"])
+            out.append(
+                self.history.read(state).agg(F.count("*").alias("history_rows"))
+                .join(changed.agg(F.count("*").alias("changed_listings")))
+                .select(F.lit(note).cast("timestamp").alias("delivered_at"), "history_rows", "changed_listings")
+            )
+        if not out:
+            return self.spark.createDataFrame([], "delivered_at timestamp, history_rows bigint, changed_listings bigint")
+        return reduce(DataFrame.unionByName, out)
 
 
 HISTORY_OUTPUT = (
