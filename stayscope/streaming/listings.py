@@ -43,7 +43,7 @@ def read_landed(spark: SparkSession, landed_root: str, months: list | None = Non
     return spark.read.option("basePath", landed_root).parquet(*paths).drop("batch_id")
 
 
-def _persisted(handler: Callable) -> Callable:
+def persisted(handler: Callable) -> Callable:
     """Run a micro-batch handler on the batch kept in memory, since it reads the batch more than once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -56,6 +56,17 @@ def _persisted(handler: Callable) -> Callable:
     return run
 
 
+def each_delivery(handler: Callable[[DataFrame, str], None]) -> Callable:
+    """A micro-batch handler that takes the rows of each arrival time by
+    themselves, oldest first, with that time as text."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        for (arrival,) in batch.select("INGESTED_AT").distinct().orderBy("INGESTED_AT").collect():
+            handler(batch.where(F.col("INGESTED_AT").eqNullSafe(F.lit(arrival))), str(arrival))
+
+    return run
+
+
 def run_batches(stream: DataFrame, handler: Callable, checkpoint: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.outputMode(mode)
@@ -122,7 +133,7 @@ class NeighbourhoodMartStream:
         self.mart.write(marts.finish_neighbourhood(stored), note=f"batch {batch_id}")
 
     def run(self, rows: DataFrame) -> None:
-        run_batches(rows, _persisted(self._batch), self.checkpoint)
+        run_batches(rows, persisted(self._batch), self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.mart.latest()
@@ -168,14 +179,9 @@ class ListingHistoryStream:
         changed = differing_keys(self.history.read(buckets=buckets), fresh, history.LISTING_KEY)
         self.history.replace(fresh, self.history.touched(changed), note)
 
-    def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = [r[0] for r in batch.select("INGESTED_AT").distinct().orderBy("INGESTED_AT").collect()]
-        for arrival in arrivals:
-            self._deliver(batch.where(F.col("INGESTED_AT").eqNullSafe(F.lit(arrival))), str(arrival))
-
     def run(self, rows: DataFrame) -> None:
         self._open(rows)
-        run_batches(rows, _persisted(self._batch), self.checkpoint)
+        run_batches(rows, persisted(each_delivery(self._deliver)), self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.history.read()

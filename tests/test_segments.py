@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from stayscope.plans import history, models, staging
 from stayscope.sources.segments import SegmentedTable, differing_keys
 from stayscope.sources.tables import read_table
-from stayscope.streaming.listings import ListingHistoryStream
+from stayscope.streaming.listings import ListingHistoryStream, each_delivery
 from tests.compare import assert_same_rows, spark_rows
 
 SCHEMA = StructType().add("id", "long").add("value", "string")
@@ -84,11 +84,11 @@ def test_each_state_equals_the_backfill_even_after_a_stop(spark, deliveries, tmp
     monkeypatch.setattr(job.history, "replace", lambda *args: (_ for _ in ()).throw(OSError("stopped")))
     # Stops between the two tables of the first delivery.
     with pytest.raises(OSError):
-        job._batch(batch, 0)
+        each_delivery(job._deliver)(batch, 0)
     job = ListingHistoryStream(spark, f"{tmp_path}/h", buckets=4)
     job._open(raw)
-    job._batch(batch, 0)
-    job._batch(batch, 0)
+    each_delivery(job._deliver)(batch, 0)
+    each_delivery(job._deliver)(batch, 0)
     assert len(job.history.states()) == len(times)
     before = None
     for state, time in enumerate(times):
@@ -104,9 +104,9 @@ def test_a_late_row_rewrites_one_bucket(spark, deliveries, tmp_path):
     raw, times = deliveries
     job = ListingHistoryStream(spark, f"{tmp_path}/h", buckets=16)
     job._open(raw)
-    job._batch(raw.where(F.col("INGESTED_AT") == F.lit(times[0])), 0)
+    each_delivery(job._deliver)(raw.where(F.col("INGESTED_AT") == F.lit(times[0])), 0)
     late = raw.where(F.col("INGESTED_AT") == F.lit(times[0])).limit(1)
     late = late.withColumn("PRICE", F.lit("$987.00")).withColumn("SCRAPED_DATE", F.lit("2021-04-30"))
-    job._batch(late.withColumn("INGESTED_AT", F.lit(times[0] + dt.timedelta(days=50))), 1)
+    each_delivery(job._deliver)(late.withColumn("INGESTED_AT", F.lit(times[0] + dt.timedelta(days=50))), 1)
     assert len(job.history.changed_buckets(0, 1)) == 1
     assert job.deliveries().orderBy("delivered_at").collect()[1].changed_listings == 1
