@@ -335,6 +335,14 @@ def suburb_occupancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.suburb_occupancy_trend(listing_fact(spark, source_dir))
 
 
+def match_misspelt_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mapped suburbs that the unmapped suburb names of listings most likely mean."""
+    suburbs = staged_suburbs(spark, source_dir)
+    unmapped = reports.unmapped_suburb_report(listing_months(spark, source_dir), suburbs)
+    # Stored: the names are read twice, and counting them takes all listing rows.
+    return location.match_misspelt_suburbs(_publish(spark, unmapped, "work", "unmapped_suburbs"), suburbs)
+
+
 def locate_unmapped_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The closest mapped suburb of each listing that the suburb map cannot place."""
     raw = read_table(spark, source_dir, "listing_scrapes")

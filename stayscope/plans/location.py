@@ -1,10 +1,12 @@
-"""Placing listings by their coordinates where the suburb map has no entry."""
+"""Placing listings where the suburb map has no entry for their suburb."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.operators.spelling import similar_pairs
+
 EARTH_RADIUS_KM = 6371.0
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
@@ -78,3 +80,17 @@ def locate_unmapped_listings(raw: DataFrame, latest: DataFrame, suburbs: DataFra
         # least() skips NULL, so a listing without a position needs its own case.
         .withColumn("distance_km", F.when(F.col("nearest_suburb").isNotNull(), F.col("distance_km")))
     )
+
+
+def match_misspelt_suburbs(unmapped: DataFrame, suburbs: DataFrame) -> DataFrame:
+    """The mapped suburbs that each unmapped name most likely means.
+
+    ``unmapped`` has ``suburb_name`` and ``listing_months``. A name within two
+    edits of a mapped suburb gets all that are equally close; several mean that
+    spelling alone doesn't decide.
+    """
+    known = suburbs.where(F.col("suburb_name").isNotNull()).select(F.col("suburb_name").alias("candidate")).distinct()
+    pairs = similar_pairs(unmapped.where(F.col("suburb_name").isNotNull()).select("suburb_name"), known, edits=2)
+    closest = pairs.groupBy("suburb_name", "edits").agg(F.array_sort(F.collect_set("candidate")).alias("candidates"))
+    best = closest.groupBy("suburb_name").agg(F.min(F.struct("edits", "candidates")).alias("best"))
+    return unmapped.join(best, "suburb_name").select("suburb_name", "best.edits", "best.candidates", "listing_months")
