@@ -17,7 +17,7 @@ from stayscope.functions import source_month
 from stayscope.operators import scd2
 from stayscope.operators.quality import run_checks
 from stayscope.plans.checks import DECLARED_CHECKS
-from stayscope.plans import analytics, history, location, marts, models, pricing, reports, revisions, staging
+from stayscope.plans import analytics, comparables, history, location, marts, models, pricing, reports, revisions, staging
 from stayscope.session import new_warehouse
 from stayscope.sources.tables import publish, read_table
 from stayscope.sources.versions import VersionedTable
@@ -335,6 +335,13 @@ def suburb_occupancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.suburb_occupancy_trend(listing_fact(spark, source_dir))
 
 
+def comparable_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listing's nightly price beside the ten nearest similar listings of its month."""
+    positions = location.listing_positions(read_table(spark, source_dir, "listing_scrapes"))
+    placed = comparables.priced_places(listing_months(spark, source_dir), positions)
+    return comparables.comparable_listings(_publish(spark, placed, "work", "priced_places"))
+
+
 def match_misspelt_suburbs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mapped suburbs that the unmapped suburb names of listings most likely mean."""
     suburbs = staged_suburbs(spark, source_dir)
