@@ -11,7 +11,8 @@ EARTH_RADIUS_KM = 6371.0
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def _degrees(c: str, limit: int) -> F.Column:
+def degrees(c: str, limit: int) -> F.Column:
+    """A plain decimal number up to ``limit`` either side of 0; NULL for other text."""
     value = F.when(F.col(c).rlike(PLAIN_DECIMAL), F.col(c).try_cast("decimal(18,12)"))
     return F.when(F.abs(value) <= limit, value)
 
@@ -25,8 +26,8 @@ def listing_positions(raw: DataFrame) -> DataFrame:
     """Mean position of each listing over its rows with two valid coordinates."""
     placed = raw.select(
         F.col("LISTING_ID").cast("bigint").alias("listing_id"),
-        _degrees("LATITUDE", 90).alias("latitude"),
-        _degrees("LONGITUDE", 180).alias("longitude"),
+        degrees("LATITUDE", 90).alias("latitude"),
+        degrees("LONGITUDE", 180).alias("longitude"),
     )
     return placed.dropna().groupBy("listing_id").agg(_mean("latitude"), _mean("longitude"))
 

@@ -13,13 +13,17 @@ TRAIT_COLUMNS = ("accommodates", "room_type", "lga_name", "month_year")
 RESULT_SCHEMA = "kind string, trait string, fact_rows bigint, price_factor double"
 
 
+def amenity_names(c: str) -> F.Column:
+    """The names in a JSON array of texts; NULL for any other text."""
+    parsed = F.try_parse_json(c)
+    return F.when(F.schema_of_variant(parsed) == "ARRAY<STRING>", F.try_variant_get(parsed, "$", "array<string>"))
+
+
 def listing_month_amenities(raw: DataFrame, listing_id: F.Column, month_year: F.Column) -> DataFrame:
     """Distinct amenity names of each listing and month over all its scrapes;
     text that is not a JSON array of texts names none."""
-    parsed = F.try_parse_json("AMENITIES")
-    names = F.when(F.schema_of_variant(parsed) == "ARRAY<STRING>", F.try_variant_get(parsed, "$", "array<string>"))
     return (
-        raw.select(listing_id.alias("of_listing"), month_year.alias("of_month"), F.explode(names).alias("amenity"))
+        raw.select(listing_id.alias("of_listing"), month_year.alias("of_month"), F.explode(amenity_names("AMENITIES")).alias("amenity"))
         .where("amenity is not null")
         .groupBy("of_listing", "of_month")
         .agg(F.collect_set("amenity").alias("amenities"))
