@@ -17,9 +17,9 @@ from stayscope.functions import source_month
 from stayscope.operators import scd2
 from stayscope.operators.quality import run_checks
 from stayscope.plans.checks import DECLARED_CHECKS
-from stayscope.plans import analytics, comparables, history, location, marts, models, pricing, reports, revisions, staging
+from stayscope.plans import analytics, comparables, history, location, marts, models, price_breaks, pricing, reports, revisions, shared_hosts, staging
 from stayscope.session import new_warehouse
-from stayscope.sources.tables import publish, read_table
+from stayscope.sources.tables import publish, read_table, table_path
 from stayscope.sources.versions import VersionedTable
 
 
@@ -335,6 +335,30 @@ def suburb_occupancy_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.suburb_occupancy_trend(listing_fact(spark, source_dir))
 
 
+def shared_hosts_by_area(
+    spark: SparkSession,
+    source_dir: str,
+    first_month: str = "2020-07-01",
+    last_month: str = "2020-12-01",
+    table_root: str | None = None,
+) -> DataFrame:
+    """Estimated hosts that two areas have in common over a range of months.
+
+    With the ``table_root`` of an earlier run its stored summaries answer, and
+    no listing is read.
+    """
+    if table_root is None:
+        summaries = _publish(spark, shared_hosts.host_summaries(listing_fact(spark, source_dir)), "gold", "host_summaries")
+    else:
+        summaries = spark.read.parquet(table_path(table_root, "gold", "host_summaries"))
+    return shared_hosts.shared_hosts(summaries, first_month, last_month)
+
+
+def area_price_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which an area's price level for a property type shifted lastingly."""
+    return price_breaks.area_price_breaks(listing_fact(spark, source_dir))
+
+
 def comparable_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listing's nightly price beside the ten nearest similar listings of its month."""
     positions = location.listing_positions(read_table(spark, source_dir, "listing_scrapes"))
