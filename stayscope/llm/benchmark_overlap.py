@@ -3,7 +3,9 @@
 Spaced seeds: a window of 13 words is hashed under six masks, each of which
 ignores about half of the positions. Positions are dealt to four groups and a
 mask ignores two of them, so whichever two words of a window are exchanged,
-some mask sees none of them. A hit is then checked word by word.
+some mask sees none of them. A hit is then checked word by word. An item
+shorter than a window is one window of its own length, and must be quoted as it
+is.
 
 The benchmark is the query set. It is searched in blocks of bounded size, each
 sent to all tasks; documents are read where they lie and are never shuffled.
@@ -22,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.tokens import gather
-from stayscope.llm.words import hash_spans, mix, text_blocks, trimmed_words, windows_inside
+from stayscope.llm.words import hash_spans, mix, rolling, text_blocks, trimmed_words, windows_inside
 
 WIDTH = 13
 EXCHANGED = 2
+# Shorter items are phrases that any text may hold.
+SHORTEST = 5
 MASKS = [[i for i in range(WIDTH) if i % 4 not in ignored] for ignored in combinations(range(4), 2)]
 BLOCK_BYTES = 2 << 20
 FILTER_BITS = 22
@@ -58,7 +62,7 @@ class BenchmarkIndex:
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
         self.hashes, first = plain_words(data, np.r_[0, np.cumsum([len(x) for x in texts])].astype(np.int64))
         self.owner = np.repeat(np.arange(len(items)), np.diff(first))
-        at = np.flatnonzero(windows_inside(first, WIDTH))
+        at = self._distinct(windows_inside(first, WIDTH), WIDTH)
         self.tables = []
         for mask in MASKS:
             keys = seeds(self.hashes, mask)[at]
@@ -67,6 +71,33 @@ class BenchmarkIndex:
             present[keys >> np.uint64(64 - FILTER_BITS)] = True
             self.tables.append((keys[order], at[order], present))
 
+        # Short items by length: hashes in order, and where their items begin.
+        self.short = {}
+        for width in range(SHORTEST, WIDTH):
+            starts = first[:-1][np.diff(first) == width]
+            if len(starts):
+                keys = rolling(self.hashes, width)[starts]
+                order = np.argsort(keys, kind="stable")
+                self.short[width] = keys[order], starts[order]
+
+    def _distinct(self, inside: np.ndarray, width: int) -> np.ndarray:
+        """Windows without those that an item repeats."""
+        at = np.flatnonzero(inside)
+        windows = np.stack([self.owner[at].astype(np.uint64), rolling(self.hashes, width)[at]])
+        return at[np.sort(np.unique(windows, axis=1, return_index=True)[1])]
+
+    def quotes(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+        """What ``search`` finds, and the short items that are quoted whole, each
+        with the width of its windows."""
+        yield *self.search(hashes, windows_inside(first, WIDTH)), WIDTH
+        for width, (keys, starts) in self.short.items():
+            own = rolling(hashes, width)
+            low = np.searchsorted(keys, own, "left")
+            count = (np.searchsorted(keys, own, "right") - low) * windows_inside(first, width)[: len(own)]
+            doc, item = np.repeat(np.arange(len(own)), count), starts[gather(count, low)]
+            same = np.all([hashes[doc + i] == self.hashes[item + i] for i in range(width)], axis=0)
+            yield doc[same], item[same], np.zeros(int(same.sum()), dtype=np.int64), width
+
     def search(self, hashes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document windows, benchmark windows and exchanged words of every
         pair of windows that differ in at most ``EXCHANGED`` words."""
@@ -90,7 +121,9 @@ def _search(index: Broadcast):
         benchmark: BenchmarkIndex = index.value
         for batch, data, offsets in text_blocks(batches):
             hashes, first = plain_words(data, offsets)
-            doc, item, exchanged = benchmark.search(hashes, windows_inside(first, WIDTH))
+            found = list(benchmark.quotes(hashes, first))
+            doc, item, exchanged = (np.concatenate([f[i] for f in found]) for i in range(3))
+            width = np.repeat([f[3] for f in found], [len(f[0]) for f in found])
             if not len(doc):
                 continue
             row = np.searchsorted(first, doc, "right") - 1
@@ -99,7 +132,7 @@ def _search(index: Broadcast):
             end = np.zeros(pair.shape[1], dtype=np.int64)
             least = np.full(pair.shape[1], WIDTH)
             np.minimum.at(start, which, doc - first[row])
-            np.maximum.at(end, which, doc - first[row] + WIDTH)
+            np.maximum.at(end, which, doc - first[row] + width)
             np.minimum.at(least, which, exchanged)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -117,13 +150,13 @@ def _search(index: Broadcast):
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that share 13 consecutive
-    words, at most two of them exchanged.
+    words, at most two of them exchanged, or all words of an item of 5 to 12.
 
     Returns ``doc_id``, ``item_id``, the range of words in the document that
     the shared windows span, and the fewest words exchanged in one window.
     Clean documents have no row. Case and punctuation around words are
-    ignored. NULL texts, texts and items of fewer than 13 words, and items
-    without ``item_id`` match nothing; rows that repeat give repeated pairs.
+    ignored. NULL texts, items of fewer than 5 words, and items without
+    ``item_id`` match nothing; rows that repeat give repeated pairs.
     """
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), "text"

@@ -10,6 +10,7 @@ each line together, many lines at a time.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -211,15 +212,18 @@ def _found(model: PersonalDataModel):
             for row, stretch in zip(owner.tolist(), stretches):
                 learned.setdefault(row, []).append(stretch)
             raw = data.tobytes()
+            # Characters before each byte of the block.
+            characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
             spans = []
             for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                 text = raw[a:b].decode()
                 own = [(kind, start, end, True) for kind, start, end in pattern_spans(text)]
+                taken = _merged([dict(kind=k, start=s, end=e) for k, s, e, _ in own])
+                begins = [s for _, s, _ in taken]
                 for label, start, end in learned.get(row, ()):
-                    start = len(raw[a:start].decode())
-                    end = start + len(raw[a:end].decode()) - start
-                    start, end = _trimmed(text, start, end)
-                    apart = not any(start < e and s < end for _, s, e, _ in own)
+                    start, end = _trimmed(text, int(characters[start] - characters[a]), int(characters[end] - characters[a]))
+                    before = bisect_left(begins, end) - 1
+                    apart = before < 0 or taken[before][2] <= start
                     if apart and _plausible(KINDS[label - 1], text[start:end]):
                         own.append((label - 1, start, end, False))
                 spans.append([dict(kind=KINDS[k], start=s, end=e, by_pattern=p) for k, s, e, p in sorted(own)])
@@ -280,9 +284,11 @@ def _masked(model: PersonalDataModel, schema_names: list[str]):
             spans = [x for part in found for x in part.column("spans").to_pylist()]
             texts = []
             for text, own in zip(batch.column(place).to_pylist(), spans):
-                for kind, start, end in reversed(_merged(own)):
-                    text = text[:start] + f"<{kind}>" + text[end:]
-                texts.append(text)
+                parts, at = [], 0
+                for kind, start, end in _merged(own):
+                    parts += [text[at:start], f"<{kind}>"]
+                    at = end
+                texts.append("".join([*parts, text[at:]]) if parts else text)
             columns = list(batch.columns)
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=schema_names)

@@ -173,3 +173,15 @@ def test_scores_of_odd_and_unlabelled_rows(spark):
         for table in (labels, labels.limit(0)):
             assert score(documents(spark, ODD, extra=True), table).count() == len(ODD)
         assert score(documents(spark, []), labels).count() == 0
+
+
+def test_personal_data_in_a_text_full_of_it(spark):
+    # Made-up addresses; every span lies behind characters of two and more bytes.
+    line = "é😀 mail ann.b{0}@example.org or ann dot c{0} at example dot org, token=Zx9Qr{0}Lm4TyPa77Wd\n"
+    short, long = (line.format(7) * n for n in (2, 4000))
+    few, many = (r.spans for r in find_personal_data(documents(spark, [(1, short), (2, long)])).orderBy("doc_id").collect())
+    width = len(line.format(7))
+    own = lambda spans, i: [(s.kind, s.start - i * width, s.end - i * width) for s in spans if i * width <= s.start < (i + 1) * width]
+    assert len(many) == 2000 * len(few) and own(few, 0) == own(few, 1) == own(many, 3999) != []
+    masked = mask_personal_data(documents(spark, [(1, short), (2, long)])).orderBy("doc_id").collect()
+    assert masked[1].text == masked[0].text * 2000
