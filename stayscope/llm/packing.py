@@ -84,10 +84,10 @@ class _Packer:
         self.open = {}
 
 
-def _packed(capacity: int, vocabulary: str, end_id: int):
+def _packed(capacity: int, vocabulary: str, end_id: int, special_as_text: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
-        for batch, ids, begins in token_blocks(batches, vocabulary, end_id):
+        for batch, ids, begins in token_blocks(batches, vocabulary, end_id, special_as_text):
             for doc, at, end in zip(batch.column(0).to_pylist(), begins[:-1].tolist(), begins[1:].tolist()):
                 start = 0
                 for length, k in cut_document(end - at, capacity):
@@ -110,7 +110,7 @@ def _batch(packer: _Packer) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 1, special_as_text: bool = False) -> DataFrame:
     """Sequences of at most ``capacity`` token ids that together hold every id
     of every document once.
 
@@ -119,6 +119,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
     ``sequence_id`` and ``offset`` in that sequence. ``end_id`` follows each
     document; NULL and empty texts consist of it alone. Rows that repeat or
     lack a ``doc_id`` are packed like any other. Other columns are ignored.
+    With ``special_as_text``, text that spells a special token stays text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(_packed(capacity, vocabulary, end_id), PIECES)
+    return texts.mapInArrow(_packed(capacity, vocabulary, end_id, special_as_text), PIECES)

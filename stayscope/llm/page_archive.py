@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 CRLF = "\r\n"
+# What a revisit record says it is: a capture whose payload was seen before.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -44,6 +46,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     ``page_id`` come last. If a page_id repeats with the same payload, all its
     rows are responses. NULL html is an empty payload and a NULL url an empty
     one; line breaks in a url become spaces, so that headers keep their form.
+    Records are dated by the time of writing.
     Other columns are ignored. Fails if ``path`` holds an archive.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -60,9 +63,11 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit(f"WARC/1.1{CRLF}"),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _line("WARC-Record-ID", _record_id(F.col("page_id"))),
+        _line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
         F.when(revisit, _line("WARC-Refers-To", _record_id(F.col("first_page")))).otherwise(""),
+        F.when(revisit, _line("WARC-Profile", F.lit(SAME_PAYLOAD))).otherwise(""),
         _line("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes")).cast("string")),
         F.lit(CRLF),
     )
@@ -99,8 +104,15 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The WARC records themselves: ``page_id``, ``record`` (header, payload
     and the closing blank lines as bytes) and ``payload``, which revisits get
-    from the payload that they share."""
-    joined = read_headers(spark, path).join(read_payloads(spark, path), "digest")
+    from the payload that they share; also ``payload_bytes`` and
+    ``payload_digest``, measured on the stored payload."""
+    # Measured before the join: a reader that wants no payload then moves none.
+    payloads = read_payloads(spark, path).select(
+        "*", F.length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")
+    )
+    joined = read_headers(spark, path).drop("payload_digest").join(payloads, "digest")
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
     record = F.concat(F.encode("header", "UTF-8"), body, F.lit((CRLF * 2).encode()))
-    return joined.select("page_id", "record_type", "refers_to", "url", record.alias("record"), "payload")
+    return joined.select(
+        "page_id", "record_type", "refers_to", "url", record.alias("record"), "payload", "payload_bytes", "payload_digest"
+    )

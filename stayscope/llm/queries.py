@@ -12,7 +12,7 @@ from stayscope.llm.lexical_search import rank_documents
 from stayscope.llm.near_duplicates import near_duplicate_groups
 from stayscope.llm.outliers import find_outliers
 from stayscope.llm.packing import pack_documents
-from stayscope.llm.page_archive import read_headers, read_payloads, write_archive
+from stayscope.llm.page_archive import read_records, write_archive
 from stayscope.llm.personal_data import KINDS, find_personal_data
 from stayscope.llm.repeated_passages import remove_repeated_passages
 from stayscope.llm.shards import assign_shards
@@ -57,12 +57,7 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     gives them back."""
     path = new_warehouse(spark, "archive")
     write_archive(read_table(spark, source_dir, "pages"), path)
-    sizes = read_payloads(spark, path).select("digest", F.length("payload").cast("long").alias("payload_bytes"))
-    return (
-        read_headers(spark, path)
-        .join(sizes, "digest")
-        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    )
+    return read_records(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

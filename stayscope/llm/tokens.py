@@ -10,6 +10,7 @@ encoded before, and only new ones reach the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -41,11 +42,15 @@ def gather(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 class PieceEncoder:
     """Encodes blocks of texts with one vocabulary file, remembering pieces by
-    a 64-bit hash. Text that spells a special token is ordinary text."""
+    a 64-bit hash. Text that spells a special token becomes that token, as the
+    tokenizers library has it, or ordinary text if ``special_as_text``."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [] if special_as_text else [token.content.encode() for token in added]
+        # Pieces never hold a whole special token.
         self.tokenizer.encode_special_tokens = True
         same = lambda a, b: self.tokenizer.encode(a).ids == self.tokenizer.encode(b).ids
         self.ignores_case, self.ignores_space = same("Word", "word"), same(" word", "word")
@@ -85,6 +90,20 @@ class PieceEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and where each text's ids begin."""
+        ids, begins = self._encode(data, offsets)
+        raw = data.tobytes() if self.special else b""
+        whole = {int(np.searchsorted(offsets, m.start(), "right")) - 1 for token in self.special for m in re.finditer(re.escape(token), raw)}
+        if not whole:
+            return ids, begins
+        parts = np.split(ids, begins[1:-1])
+        self.tokenizer.encode_special_tokens = False
+        for row in whole:
+            text = raw[offsets[row] : offsets[row + 1]].decode()
+            parts[row] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        self.tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.r_[0, np.cumsum([len(part) for part in parts])]
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.empty(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
         if self.ignores_case:
@@ -110,17 +129,17 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder_for(vocabulary: str) -> PieceEncoder:
+def encoder_for(vocabulary: str, special_as_text: bool) -> PieceEncoder:
     """This process's encoder, kept from task to task."""
-    return PieceEncoder(vocabulary)
+    return PieceEncoder(vocabulary, special_as_text)
 
 
 def token_blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int
+    batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, special_as_text: bool = False
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of documents with their ids, each text's followed by ``end_id``,
     and the offsets of each document's ids. NULL text is empty."""
-    encoder = encoder_for(vocabulary)
+    encoder = encoder_for(vocabulary, special_as_text)
     for batch, data, offsets in text_blocks(batches):
         ids, begins = encoder.encode(data, offsets)
         yield batch, np.insert(ids, begins[1:], end_id), begins + np.arange(len(begins))

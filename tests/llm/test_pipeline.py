@@ -46,6 +46,14 @@ def test_rows_without_or_with_repeated_ids_are_judged_alone(spark):
     assert {(r.doc_id, r.text) for r in left.collect()} == {texts[0], texts[1], texts[4]}
 
 
+def test_a_table_keeps_its_own_row_column(spark):
+    docs = documents(spark, [(1, prose(1, 30)), (2, prose(1, 30)), (3, prose(2, 30))]).selectExpr("*", "7 _ROW", "8 _row_")
+    folder = landed(spark, docs)
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        docs = stored(stage(spark, docs, folder), "kept")
+        assert {(r.doc_id, r._ROW, r._row_) for r in docs.collect()} == {(1, 7, 8), (3, 7, 8)}
+
+
 def test_odd_rows_and_no_rows(spark):
     for texts in (ODD, []):
         docs = documents(spark, texts, extra=True)

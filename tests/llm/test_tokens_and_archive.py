@@ -27,9 +27,9 @@ BORDERS = [
 ]
 
 
-def whole_ids(texts, name, end_id):
+def whole_ids(texts, name, end_id, special_as_text=False):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return [x.ids + [end_id] for x in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -55,6 +55,16 @@ def test_packed_pieces_hold_every_id_once(spark):
     assert pack_documents(documents(spark, []), tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
+def test_special_tokens_may_stay_text(spark):
+    texts = ["a<|endoftext|>b", "", "<|startoftext|><|endoftext|>", None, "plain"]
+    for as_text in (False, True):
+        rows = pack_documents(documents(spark, enumerate(texts)), tokenizer_path("word_bpe_49k.json"), 64, special_as_text=as_text).collect()
+        found = {i: [] for i in range(len(texts))}
+        for r in sorted(rows, key=lambda r: r.start):
+            found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+        assert found == dict(enumerate(whole_ids(texts, "word_bpe_49k.json", 1, as_text)))
+
+
 def test_cuts_fill_their_class():
     for tokens in range(1, 9000, 7):
         pieces = cut_document(tokens, 2048)
