@@ -25,23 +25,19 @@ from stayscope.sources.tables import read_table
 LEAST_QUALITY = 0.3
 
 
-ROW = "_row"
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number of its own for each row, and that column's
+    name, which is none that ``docs`` has."""
+    row = "_row"
+    while row.lower() in (c.lower() for c in docs.columns):
+        row += "_"
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a number of its own for each row."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
-
-def _by_row(numbered: DataFrame) -> DataFrame:
-    """The texts, with the row's number as ``doc_id``."""
-    return numbered.select(F.col(ROW).alias("doc_id"), "text")
-
-
-def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(numbered: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """The rows whose number is not among the dropped ``doc_id``."""
-    gone = dropped.select(F.col("doc_id").alias(ROW)).distinct()
-    return numbered.join(gone, ROW, "left_anti").drop(ROW)
+    gone = dropped.select(F.col("doc_id").alias(row)).distinct()
+    return numbered.join(gone, row, "left_anti").drop(row)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,18 +50,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least ``doc_id`` of each group whose sets of
     five-word shingles are at least 80 % alike."""
-    numbered = _numbered(docs)
-    groups = near_duplicate_groups(_by_row(numbered), width=5, percent=80).select(F.col("doc_id").alias(ROW), "component_id")
-    named = stored(groups.join(numbered.select(ROW, F.col("doc_id").cast("long").alias("doc_id")), ROW), "groups")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    first = named.groupBy("component_id").agg(F.min(order)[ROW].alias("doc_id"))
-    return _without(numbered, named.select(F.col(ROW).alias("doc_id")).join(first, "doc_id", "left_anti"))
+    numbered, row = _numbered(docs)
+    texts = numbered.select(F.col(row).alias("doc_id"), "text")
+    groups = near_duplicate_groups(texts, width=5, percent=80).select(F.col("doc_id").alias(row), "component_id")
+    named = stored(groups.join(numbered.select(row, F.col("doc_id").cast("long").alias("doc_id")), row), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = named.groupBy("component_id").agg(F.min(order)[row].alias("doc_id"))
+    return _without(numbered, row, named.select(F.col(row).alias("doc_id")).join(first, "doc_id", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    numbered = _numbered(docs)
-    return _without(numbered, benchmark_overlaps(_by_row(numbered), read_table(spark, sf_dir, "benchmark")))
+    numbered, row = _numbered(docs)
+    texts = numbered.select(F.col(row).alias("doc_id"), "text")
+    return _without(numbered, row, benchmark_overlaps(texts, read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +75,9 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and pack them into sequences of 2048 ids."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), capacity=2048, end_id=1)
+    """Tokenize the texts and pack them into sequences of 2048 ids. A text that
+    spells a special token can't bring that token into the training data."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), capacity=2048, end_id=1, special_as_text=True)
 
 
 STAGES = [
