@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from stayscope.llm.components import components
 from stayscope.llm.near_duplicates import near_duplicate_groups
-from stayscope.llm.repeated_passages import remove_repeated_passages, repeated_factors
+from stayscope.llm.repeated_passages import parse, remove_repeated_passages, repeated_factors
 from tests.llm.texts import ODD, documents, prose
 
 
@@ -44,11 +46,25 @@ def test_passages_equal_brute_force(spark):
     assert all(r.n_words - r.n_removed == len(r.text.split()) for r in rows)
 
 
-def test_factors_name_an_earlier_document(spark):
-    text = prose(3, 60)
-    factors = repeated_factors(documents(spark, [(1, text), (2, "before it " + text), (3, prose(4, 50))])).collect()
-    assert {(f.doc_id, f.source_doc) for f in factors} == {(2, 1)}
-    assert sum(f.length for f in factors) == 48
+def test_factors_copy_from_an_earlier_place(spark):
+    texts = shared_texts() | {50: "so " * 90, 51: "so " * 70 + prose(1, 30), 52: prose(7, 60)}
+    words = {i: t.split() for i, t in texts.items()}
+    factors = repeated_factors(documents(spark, texts.items()).repartition(7)).collect()
+    assert len(factors) > 40
+    for f in factors:
+        assert f.source_doc < f.doc_id
+        n = f.length + 12
+        assert words[f.doc_id][f.start : f.start + n] == words[f.source_doc][f.source_start : f.source_start + n]
+        assert f.start + n <= len(words[f.doc_id])
+
+
+def test_parsing_is_greedy():
+    # Document 3 copies 10-14 from document 1 and 20-22 from document 2.
+    window = np.array([10, 11, 12, 13, 14, 7, 20, 21, 22, 10, 11, 12, 13, 14, 20, 21, 22, 9, 14])
+    doc = np.repeat([1, 2, 3], [6, 3, 10])
+    start = np.r_[0:6, 0:3, 0:10]
+    assert np.stack(parse(window, doc, start)).T.tolist() == [[9, 5, 0], [14, 3, 6], [18, 1, 4]]
+    assert [len(x) for x in parse(window[:0], doc[:0], start[:0])] == [0, 0, 0]
 
 
 def test_passages_in_odd_rows(spark):
