@@ -9,6 +9,7 @@ purpose is to publish a table, writes it below the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from stayscope.functions import source_month
 from stayscope.operators import scd2
 from stayscope.operators.quality import run_checks
+from stayscope.operators.rules import discover_rules
 from stayscope.plans.checks import DECLARED_CHECKS
 from stayscope.plans import analytics, comparables, history, location, marts, models, price_breaks, pricing, reports, revisions, shared_hosts, staging
 from stayscope.session import new_warehouse
@@ -437,6 +439,17 @@ def census_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def discover_table_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys and dependencies that the staged tables obey, with their exceptions."""
+    tables = {
+        "stg_listings": stage_listings(spark, source_dir),
+        "stg_census": stage_census(spark, source_dir),
+        "stg_lga_codes": stage_lga_codes(spark, source_dir),
+        "stg_lga_suburb": stage_lga_suburbs(spark, source_dir),
+    }
+    return reduce(DataFrame.unionByName, [discover_rules(df, name) for name, df in tables.items()])
+
+
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared checks and store the report as a gold table.
 
