@@ -64,6 +64,16 @@ def listing_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def lookup_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The tables that are built from lookups alone, by the names that checks use."""
+    return {
+        "stg_census": staged_census(spark, source_dir),
+        "stg_lga_codes": staged_codes(spark, source_dir),
+        "stg_lga_suburb": staged_suburbs(spark, source_dir),
+        "dim_lga_profile": lga_profile(spark, source_dir),
+    }
+
+
 def _publish(spark: SparkSession, df: DataFrame, layer: str, name: str, partition_by=None) -> DataFrame:
     return publish(df, new_warehouse(spark, name), layer, name, partition_by)
 

@@ -61,7 +61,7 @@ class SegmentedTable:
         return max((i for i, (known, _) in enumerate(self.states()) if known == note), default=None)
 
     def _segments(self, state: int) -> dict[int, str]:
-        return self.states()[state][1] if -len(self.states()) <= state < len(self.states()) else {}
+        return self.states()[state][1] if 0 <= state < len(self.states()) else {}
 
     def _read(self, segments: Iterable[str]) -> DataFrame:
         paths = [f"{self.root}/{segment}" for segment in segments]
@@ -69,14 +69,14 @@ class SegmentedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read(self, state: int = -1, buckets: Iterable[int] | None = None) -> DataFrame:
-        """Rows of a state, the newest by default, or of some of its buckets."""
-        segments = self._segments(state)
+    def read(self, state: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """Rows of a state, the newest by default, or of some of its buckets.
+        The state before the first is empty."""
+        segments = self._segments(len(self.states()) - 1 if state is None else state)
         return self._read(segments[b] for b in sorted(segments if buckets is None else segments.keys() & set(buckets)))
 
     def changed_buckets(self, before: int, after: int) -> set[int]:
-        """Buckets whose segments two states don't share; state -1 of a new
-        table, or any that doesn't exist, is empty."""
+        """Buckets whose segments two states don't share."""
         old, new = self._segments(before), self._segments(after)
         return {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
 
@@ -88,7 +88,7 @@ class SegmentedTable:
         """Record a new state in which ``rows`` are all rows of ``buckets``.
         Rows of other buckets are left out."""
         number = len(self.states())
-        segments = dict(self._segments(-1))
+        segments = dict(self._segments(number - 1))
         for bucket in buckets:
             segments.pop(bucket, None)
         if buckets:

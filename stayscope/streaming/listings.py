@@ -139,6 +139,19 @@ class NeighbourhoodMartStream:
         return self.mart.latest()
 
 
+def merge_listing_months(table: SegmentedTable, staged: DataFrame, note: str) -> int:
+    """Bring stored listing-months up to date with a delivery's staged rows,
+    unless that is done; the number of the delivery's state.
+
+    The latest scrape of a month is the later of the one kept so far and the
+    new ones, so earlier rows aren't needed.
+    """
+    if table.position(note) is None:
+        buckets = table.touched(staged)
+        table.replace(models.listing_months(table.read(buckets=buckets).unionByName(staged)), buckets, note)
+    return table.position(note)
+
+
 class ListingHistoryStream:
     """The listing change history, kept as one readable state per delivery.
 
@@ -169,12 +182,8 @@ class ListingHistoryStream:
     def _deliver(self, rows: DataFrame, note: str) -> None:
         if self.history.position(note) is not None:
             return
-        if self.months.position(note) is None:
-            new = staging.stage_listings(rows)
-            buckets = self.months.touched(new)
-            self.months.replace(models.listing_months(self.months.read(buckets=buckets).unionByName(new)), buckets, note)
-        state = self.months.position(note)
-        buckets = self.months.changed_buckets(state - 1, state) if state else set(self.months.states()[0][1])
+        state = merge_listing_months(self.months, staging.stage_listings(rows), note)
+        buckets = self.months.changed_buckets(state - 1, state)
         fresh = history.listing_history_backfill(self.months.read(state, buckets))
         changed = differing_keys(self.history.read(buckets=buckets), fresh, history.LISTING_KEY)
         self.history.replace(fresh, self.history.touched(changed), note)
@@ -192,9 +201,8 @@ class ListingHistoryStream:
         only the segments that they don't share."""
         out = []
         for state, (note, _) in enumerate(self.history.states()):
-            buckets = self.history.changed_buckets(state - 1, state) if state else None
-            before = self.history.read(state - 1, buckets) if state else self.history.read(-1, ())
-            changed = differing_keys(before, self.history.read(state, buckets), history.LISTING_KEY, ignored=["scd_id"])
+            buckets = self.history.changed_buckets(state - 1, state)
+            changed = differing_keys(self.history.read(state - 1, buckets), self.history.read(state, buckets), history.LISTING_KEY, ignored=["scd_id"])
             out.append(
                 self.history.read(state).agg(F.count("*").alias("history_rows"))
                 .join(changed.agg(F.count("*").alias("changed_listings")))
