@@ -22,9 +22,6 @@ from stayscope.plans.marts import decimal_mean
 
 NIGHTS = 30
 
-# Longest word list that sentiment scores are looked up in.
-MOST_SENTIMENT_WORDS = 5_000
-
 # Upper bounds of the nightly price bands (a price below the bound falls in
 # the band); prices of 800 and above fall in the last band.
 PRICE_BANDS = (
@@ -685,33 +682,25 @@ def host_listing_price_index(months: DataFrame) -> DataFrame:
 def review_sentiment(reviews: DataFrame, words: DataFrame, latest: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Positive and negative reviews per area and month, and the change of their balance from the month before.
 
-    A review's score sums the scores of its words. The word list is a small
-    lookup that becomes part of the expression, so comments are scored where
-    they are read and only scores are shuffled. Copies of a review count once.
+    A review's score sums the scores of its words. Words are looked up where
+    the comments are read and summed there too, so only scores are shuffled as
+    long as the word list is small enough to be sent to every task. Copies of a
+    review count once.
     """
-    lexicon = words.select("WORD", F.col("SCORE").cast("long")).limit(MOST_SENTIMENT_WORDS + 1).collect()
-    if len(lexicon) > MOST_SENTIMENT_WORDS:
-        raise ValueError(f"the word list has more than {MOST_SENTIMENT_WORDS} words")
-    scores = F.map_from_arrays(
-        F.array(*[F.lit(word) for word, _ in lexicon]).cast("array<string>"),
-        F.array(*[F.lit(score) for _, score in lexicon]).cast("array<bigint>"),
-    )
+    lexicon = bounded_broadcast(words.select(F.col("WORD").alias("word"), F.col("SCORE").cast("long").alias("score")))
     used = F.transform(F.regexp_extract_all(F.coalesce("COMMENTS", F.lit("")), F.lit(r"\p{L}+"), F.lit(0)), F.lower)
-    total = F.aggregate(used, F.lit(0).cast("bigint"), lambda sum_, word: sum_ + F.coalesce(F.try_element_at(scores, word), F.lit(0)))
-    scored = (
-        reviews.select(
-            "REVIEW_ID",
-            F.struct(
-                F.col("LISTING_ID").alias("listing_id"),
-                F.trunc(parse_scrape_date(null_if_token("REVIEW_DATE")), "month").alias("month_year"),
-                total.alias("score"),
-            ).alias("review"),
-        )
-        .groupBy("REVIEW_ID")
-        .agg(F.first("review").alias("review"))
-        .select("review.*")
-        .where("month_year is not null")
-    )
+    told = reviews.select(
+        "REVIEW_ID",
+        F.monotonically_increasing_id().alias("row"),
+        F.col("LISTING_ID").alias("listing_id"),
+        F.trunc(parse_scrape_date(null_if_token("REVIEW_DATE")), "month").alias("month_year"),
+        F.explode_outer(used).alias("word"),
+    )
+    totals = told.join(lexicon, "word", "left").groupBy("REVIEW_ID", "row", "listing_id", "month_year").agg(
+        F.coalesce(F.sum("score"), F.lit(0)).alias("score")
+    )
+    review = F.first(F.struct("listing_id", "month_year", "score")).alias("review")
+    scored = totals.groupBy("REVIEW_ID").agg(review).select("review.*").where("month_year is not null")
     places = suburbs.where("suburb_name is not null and lga_name is not null").select("suburb_name", "lga_name").distinct()
     located = latest.select("listing_id", "suburb_name").join(bounded_broadcast(places), "suburb_name").drop("suburb_name")
     monthly = (

@@ -41,7 +41,8 @@ def test_review_sentiment_by_hand(spark):
          (3, 7, "2020-06-01", "dirty"), (4, 7, "", "great"), (5, 8, "2020-05-01", "great"), (6, 7, "2020-06-02", None)],
         "REVIEW_ID bigint, LISTING_ID bigint, REVIEW_DATE string, COMMENTS string",
     )
-    words = spark.createDataFrame([("great", 2), ("dirty", -3)], "WORD string, SCORE bigint")
+    many = [(f"unused{i}", 1) for i in range(6000)]
+    words = spark.createDataFrame([("great", 2), ("dirty", -3), *many], "WORD string, SCORE bigint")
     latest = spark.createDataFrame([(7, "north"), (8, "nowhere")], "listing_id bigint, suburb_name string")
     suburbs = spark.createDataFrame([("x", "north"), ("x", "north")], "lga_name string, suburb_name string")
     rows = sorted(map(tuple, review_sentiment(reviews, words, latest, suburbs).collect()))
