@@ -694,8 +694,8 @@ def review_sentiment(reviews: DataFrame, words: DataFrame, latest: DataFrame, su
         F.monotonically_increasing_id().alias("row"),
         F.col("LISTING_ID").alias("listing_id"),
         F.trunc(parse_scrape_date(null_if_token("REVIEW_DATE")), "month").alias("month_year"),
-        F.explode_outer(used).alias("word"),
-    )
+        used.alias("used"),
+    ).withColumn("word", F.explode_outer("used"))
     totals = told.join(lexicon, "word", "left").groupBy("REVIEW_ID", "row", "listing_id", "month_year").agg(
         F.coalesce(F.sum("score"), F.lit(0)).alias("score")
     )
