@@ -14,6 +14,7 @@ from stayscope import jobs
 from stayscope.plans import history, models
 from stayscope.sources.landing import CsvFile, land_listing_files
 from stayscope.sources.tables import read_table
+from stayscope.streaming import ingest
 from stayscope.streaming.ingest import IncrementalIngest
 from stayscope.streaming.listings import HISTORY_OUTPUT, ListingHistoryStream, LoadAudit, NeighbourhoodMartStream
 from tests.compare import assert_same_rows, spark_rows
@@ -102,3 +103,23 @@ def test_incremental_ingest_lands_each_file_once(spark):
     ).table
     cols = ["LISTING_ID", "PRICE", "source_file", "month_year"]
     assert_same_rows(spark_rows(job.bronze().select(*cols)), spark_rows(batch.select(*cols)))
+
+
+def test_ingest_stopped_within_a_batch_lands_each_file_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    for month in (5, 6, 7):
+        (tmp_path / f"in/{month:02d}_2020.csv").write_text("LISTING_ID\n" + "1\n" * month)
+    opened = lambda: IncrementalIngest(spark, f"{tmp_path}/in", f"{tmp_path}/w", f"{tmp_path}/checkpoint", files_per_batch=2)
+
+    def stop_after_writing(*args, **kwargs):
+        land_listing_files(*args, **kwargs)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "land_listing_files", stop_after_writing)
+        with pytest.raises(Exception, match="stopped"):
+            opened().run_available()
+    opened().run_available()
+    opened().run_available()
+    counts = {r.source_file: r[1] for r in opened().bronze().groupBy("source_file").count().collect()}
+    assert counts == {"05_2020.csv": 5, "06_2020.csv": 6, "07_2020.csv": 7}
