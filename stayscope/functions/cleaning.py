@@ -80,9 +80,10 @@ def _try_cast(c: Column, type_name: str) -> Column:
 
 def parse_whole_number(c: Column | str) -> Column:
     """Integer text as ``int``; ``3.0`` reads as 3, a fraction or junk is NULL."""
-    # Eleven digits hold every int; the rest keeps small fractions from being rounded away.
+    # Most texts are plain digits and read as they are. For the rest, eleven digits
+    # hold every int, and as many more keep small fractions from being rounded away.
     value = _try_cast(_col(c), "decimal(38,27)")
-    return F.when(value == F.floor(value), _try_cast(value, "int"))
+    return F.coalesce(_try_cast(_col(c), "int"), F.when(value == F.floor(value), _try_cast(value, "int")))
 
 
 def parse_cents(c: Column | str) -> Column:
