@@ -7,6 +7,9 @@ load. Progress lives in the stream's checkpoint. Bronze is partitioned by
 month and source file and each batch overwrites exactly its files'
 partitions, so a batch replayed after a crash rewrites the same rows instead
 of adding them again: every file lands exactly once.
+
+A large file may arrive as a folder of part files, ``05_2020.csv/part-0.csv``.
+Its parts are landed together under the folder's name.
 """
 
 from __future__ import annotations
@@ -39,13 +42,23 @@ class IncrementalIngest:
     def _name(self, path: str) -> str:
         marker = self.landing_dir.split("://")[-1].rstrip("/") + "/"
         plain = path.split("://")[-1]
-        return plain.split(marker, 1)[1] if marker in plain else plain.rsplit("/", 1)[-1]
+        name = plain.split(marker, 1)[1] if marker in plain else plain.rsplit("/", 1)[-1]
+        return name.split(".csv/", 1)[0] + ".csv" if ".csv/" in name else name
+
+    def _with_other_parts(self, paths: list[str]) -> list[str]:
+        """``paths`` and all further parts of the same files: a landing replaces
+        whole files, and a batch may hold only some of their parts."""
+        folders = sorted({folder for path in paths if (folder := path.rsplit("/", 1)[0]).endswith(".csv")})
+        if not folders:
+            return paths
+        parts = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folders).select("path").collect()
+        return sorted({*paths, *(r.path for r in parts)})
 
     def _land_batch(self, batch: DataFrame, batch_id: int) -> None:
         paths = sorted(r.path for r in batch.select("path").collect())
         if not paths:
             return
-        files = [CsvFile(p, self._name(p)) for p in paths]
+        files = [CsvFile(p, self._name(p)) for p in self._with_other_parts(paths)]
         land_listing_files(
             self.spark, files, self.bronze_root, mode="overwrite", multi_line=self.multi_line,
             partition_by=INGEST_PARTITIONS,

@@ -123,3 +123,16 @@ def test_ingest_stopped_within_a_batch_lands_each_file_once(spark, tmp_path, mon
     opened().run_available()
     counts = {r.source_file: r[1] for r in opened().bronze().groupBy("source_file").count().collect()}
     assert counts == {"05_2020.csv": 5, "06_2020.csv": 6, "07_2020.csv": 7}
+
+
+def test_parts_of_a_file_land_together(spark, tmp_path):
+    folder = tmp_path / "in" / "05_2020.csv"
+    folder.mkdir(parents=True)
+    opened = lambda: IncrementalIngest(spark, f"{tmp_path}/in", f"{tmp_path}/w", f"{tmp_path}/checkpoint", files_per_batch=1)
+    for part in ("a", "b"):
+        (folder / f"part-{part}.csv").write_text(f"LISTING_ID,NAME\n1,{part}\n2,{part}\n")
+    opened().run_available()
+    (folder / "part-c.csv").write_text("LISTING_ID,NAME\n3,c\n")
+    opened().run_available()
+    rows = [(r.source_file, r.LISTING_ID, r.NAME) for r in opened().bronze().collect()]
+    assert sorted(rows) == [("05_2020.csv", *r) for r in (("1", "a"), ("1", "b"), ("2", "a"), ("2", "b"), ("3", "c"))]
