@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from stayscope import jobs
+from stayscope.operators import rules
 from stayscope.operators.rules import discover_rules
 
 
@@ -46,6 +47,16 @@ def test_rules_equal_all_candidates_counted(spark):
         assert found(discover_rules(df, "t")) == by_hand(df.columns, rows), size
 
 
+def test_far_from_true_candidates_are_given_up_early(spark, monkeypatch):
+    tried, counted = Counter(), rules._counted
+    monkeypatch.setattr(rules, "_counted", lambda h, some, slices: tried.update({r: len(slices) for r in some}) or counted(h, some, slices))
+    monkeypatch.setattr(rules, "SLICED_ROWS", 1000)
+    df = spark.range(4000).selectExpr("id % 500 AS a", "hash(id) % 7 AS b", "hash(id, 1) % 9 AS c", "id % 500 % 40 AS d")
+    assert found(discover_rules(df, "t")) == by_hand(df.columns, [r.asDict() for r in df.collect()])
+    assert tried[rules.Rule(("a",), "d")] == rules.SLICES
+    assert tried[rules.Rule(("a",), "b")] <= rules.SLICES / 4 and tried[rules.Rule(("a", "b"), "c")] <= rules.SLICES / 4
+
+
 def test_declared_rules_are_found(spark, data_root):
     rules = jobs.discover_table_rules(spark, f"{data_root}/sf0.001").collect()
     keys = {(r.table_name, *r.given_columns): r.exceptions for r in rules if r.determined_column is None}
