@@ -56,6 +56,8 @@ def _neighbours(profiles: DataFrame) -> DataFrame:
     room type or the property type, with the levels of their differences."""
     row, column = (F.floor(F.col(c) / SQUARE).cast("int") for c in ("latitude", "longitude"))
     kinds = F.array_compact(F.array(F.concat(F.lit("room "), "room_type"), F.concat(F.lit("type "), "property_type")))
+    # Every listing goes to many squares; only how many amenities are shared matters there, not their names.
+    profiles = profiles.withColumn("amenities", F.transform("amenities", lambda a: F.xxhash64(a)))
     placed = profiles.select(F.struct(*profiles.columns).alias("who"), row.alias("row"), column.alias("column"), F.explode(kinds).alias("kind"))
     around = lambda c: F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(c)
     left = placed.select(F.col("who").alias("a"), around("row"), "column", "kind").select("a", "row", around("column"), "kind")
@@ -124,24 +126,30 @@ def _one_to_one(pairs: DataFrame, root: str) -> DataFrame:
         pairs, step = publish(pairs, root, "work", f"left_{step}"), step + 1
 
 
+def _possible_pairs(profiles: DataFrame) -> DataFrame:
+    """Neighbours of which the second appears after the first has ended, and
+    ``together``, those seen at the same time. The latter are most by far and
+    are only counted, so nothing but their levels is kept."""
+    pairs = _neighbours(profiles).select(
+        F.col("a.listing_id").alias("old_id"),
+        F.col("b.listing_id").alias("new_id"),
+        F.months_between("b.first_month", "a.last_month").alias("gap"),
+        ((F.col("a.first_month") <= F.col("b.last_month")) & (F.col("b.first_month") <= F.col("a.last_month"))).alias("together"),
+        "levels", "metres", "apart", "price_gap",
+    )
+    own = [F.when(~F.col("together"), F.col(c)).alias(c) for c in ("old_id", "new_id", "gap", "metres", "apart", "price_gap")]
+    return pairs.where("together OR gap > 0").select("together", "levels", *own)
+
+
 def relisted_properties(profiles: DataFrame, root: str) -> DataFrame:
     """``old_id``, ``new_id`` and ``match_probability`` of listings judged to be
     one property, where the new listing's first month is later than the old
     one's last. No id is old twice or new twice. Steps are stored below ``root``."""
-    pairs = publish(
-        _neighbours(profiles).select(
-            F.col("a.listing_id").alias("old_id"),
-            F.col("b.listing_id").alias("new_id"),
-            F.months_between("b.first_month", "a.last_month").alias("gap"),
-            ((F.col("a.first_month") <= F.col("b.last_month")) & (F.col("b.first_month") <= F.col("a.last_month"))).alias("together"),
-            "levels", "metres", "apart", "price_gap",
-        ),
-        root, "work", "neighbours",
-    )
+    pairs = publish(_possible_pairs(profiles), root, "work", "neighbours")
     # A few thousand patterns at most, however many pairs there are.
-    counted = pairs.where("together OR gap > 0").groupBy("together", "levels").count().collect()
+    counted = pairs.groupBy("together", "levels").count().collect()
     by_pattern = [{tuple(r["levels"]): r["count"] for r in counted if r["together"] == t} for t in (True, False)]
     beliefs = [(list(levels), p) for levels, p in match_probabilities(*by_pattern).items() if p >= 0.5]
     judged = profiles.sparkSession.createDataFrame(beliefs, "levels array<int>, match_probability double")
-    likely = pairs.where("gap > 0").join(F.broadcast(judged), "levels").drop("levels", "together")
+    likely = pairs.where(~F.col("together")).join(F.broadcast(judged), "levels").drop("levels", "together")
     return _one_to_one(publish(likely, root, "work", "likely"), root).select("old_id", "new_id", "match_probability")

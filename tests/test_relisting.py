@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from stayscope.plans.relisting import _one_to_one, listing_profiles, match_probabilities, relisted_properties
+from stayscope.plans.relisting import _one_to_one, _possible_pairs, listing_profiles, match_probabilities, relisted_properties
 from stayscope.sources.tables import read_table
 
 
@@ -35,3 +35,12 @@ def test_listings_that_keep_their_id_are_left_alone(spark, data_root, tmp_path):
     raw = read_table(spark, f"{data_root}/sf0.01", "listing_scrapes")
     assert relisted_properties(listing_profiles(raw), str(tmp_path)).count() <= 1
     assert relisted_properties(listing_profiles(raw.limit(0)), f"{tmp_path}/none").count() == 0
+
+
+def test_pairs_seen_together_are_only_counted(spark):
+    columns = "listing_id long, first_month date, last_month date, price double, latitude double, longitude double, suburb_name string, property_type string, room_type string, accommodates int, amenities array<string>"
+    months = [(1, 1, 3), (2, 2, 3), (3, 5, 6)]
+    rows = [(i, f"2020-0{a}-01", f"2020-0{b}-01", 90.0, -33.9, 151.2, "manly", "House", "Entire home", 2, ["Wifi", "Pool", "Pool"]) for i, a, b in months]
+    df = spark.createDataFrame(rows, columns.replace(" date", " string")).selectExpr("* except (first_month, last_month)", "date(first_month) first_month", "date(last_month) last_month")
+    pairs = [(r.together, r.old_id, r.new_id, r.gap) for r in _possible_pairs(df).collect()]
+    assert sorted(pairs, key=str) == [(False, 1, 3, 2.0), (False, 2, 3, 2.0), (True, None, None, None), (True, None, None, None)]
