@@ -60,18 +60,26 @@ def backfill(
     version. ``valid_from`` is the period's start; ``valid_to`` the next
     version's ``valid_from``, NULL for the open version.
     """
-    columns = list(columns or series.columns)
+    return versions(starts(series.select(*(columns or series.columns)), keys, period, checked), keys, period)
+
+
+def starts(series: DataFrame, keys: Sequence[str], period: str, checked: Sequence[str]) -> DataFrame:
+    """The rows of a series that open a version."""
     by_key = Window.partitionBy(*keys).orderBy(period)
     first = F.lag(period).over(by_key).isNull()
     changed = _any_changed([F.lag(c).over(by_key) for c in checked], [F.col(c) for c in checked])
-    starts = series.select(*columns, (first | changed).alias("_opens")).where("_opens").drop("_opens")
-    valid_from = F.col(period).cast("timestamp")
+    return series.select("*", (first | changed).alias("_opens")).where("_opens").drop("_opens")
+
+
+def versions(opening: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """The history that follows from the rows that open its versions: each
+    lasts until the key's next one."""
     by_version = Window.partitionBy(*keys).orderBy("valid_from")
     return (
-        starts.withColumn("valid_from", valid_from)
+        opening.withColumn("valid_from", F.col(period).cast("timestamp"))
         .withColumn("valid_to", F.lead("valid_from").over(by_version))
         .select(
-            *columns,
+            *opening.columns,
             version_id(keys, F.col("valid_from")).alias("scd_id"),
             F.col("valid_from").alias("updated_at"),
             "valid_from",

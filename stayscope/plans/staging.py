@@ -39,6 +39,25 @@ STAGED_LISTING_COLUMNS = (
     "review_scores_rating",
 )
 
+# The delivered columns that the staged ones derive from.
+RAW_LISTING_COLUMNS = (
+    "LISTING_ID",
+    "SOURCE_FILE",
+    "SCRAPED_DATE",
+    "HOST_ID",
+    "HOST_NAME",
+    "HOST_IS_SUPERHOST",
+    "LISTING_NEIGHBOURHOOD",
+    "PROPERTY_TYPE",
+    "ROOM_TYPE",
+    "ACCOMMODATES",
+    "PRICE",
+    "HAS_AVAILABILITY",
+    "AVAILABILITY_30",
+    "NUMBER_OF_REVIEWS",
+    "REVIEW_SCORES_RATING",
+)
+
 CENSUS_COLUMNS = (
     "lga_code",
     "total_population",

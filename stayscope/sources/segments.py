@@ -1,6 +1,7 @@
 """Tables kept in parts by key, of which a change rewrites only those it touches.
 
-The rows of a key always lie in one of a fixed number of buckets. A state of
+The rows of a key always lie in one of a fixed number of buckets, or in one for
+each month, so that a new month leaves those before it alone. A state of
 the table is a list that names one stored segment for each bucket that has
 rows. Segments are never altered: a change writes new ones for its buckets and
 then records a new list, which names the old segments of all other buckets
@@ -23,20 +24,35 @@ MANIFEST = "state int, note string, bucket int, segment string"
 
 class SegmentedTable:
     """A table of ``schema`` in ``buckets`` parts by ``keys``; one writer at a time.
+    With the date column ``month``, each month has that many parts.
 
     More buckets mean smaller rewrites and more files. Choose as many as keep a
     bucket within a few hundred MB; the number can't change afterwards.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], buckets: int = 32):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.keys, self.buckets = list(keys), buckets
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], buckets: int = 32, month: str | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
+        # A table may store less than it gives when read.
+        self.schema = self.stored = schema
+        self.keys, self.buckets, self.month = list(keys), buckets, month
         # Notes and segments of all states, in order.
         self._states: list[tuple[str, dict[int, str]]] | None = None
 
     def bucket(self) -> Column:
-        """Bucket of a row."""
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        """Bucket of a row. Those of later months have higher numbers; rows
+        without a month come first."""
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        if self.month is None:
+            return bucket
+        return bucket + self.buckets * F.coalesce(12 * F.year(self.month) + F.month(self.month), F.lit(0))
+
+    def other_months(self, buckets: set[int], state: int) -> tuple[set[int], set[int]]:
+        """All buckets of a state with the keys of ``buckets``: those of months
+        before the first of theirs, and those from it on."""
+        first = min(buckets, default=0) // self.buckets
+        alike = {b for b in self._segments(state) if b % self.buckets in {c % self.buckets for c in buckets}}
+        earlier = {b for b in alike if b // self.buckets < first}
+        return earlier, alike - earlier
 
     def states(self) -> list[tuple[str, dict[int, str]]]:
         """Note and segments by bucket of every state, oldest first."""
@@ -66,8 +82,8 @@ class SegmentedTable:
     def _read(self, segments: Iterable[str]) -> DataFrame:
         paths = [f"{self.root}/{segment}" for segment in segments]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.createDataFrame([], self.stored)
+        return self.spark.read.schema(self.stored).parquet(*paths)
 
     def read(self, state: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
         """Rows of a state, the newest by default, or of some of its buckets.
@@ -95,7 +111,7 @@ class SegmentedTable:
             folder = f"segments/{number:06d}"
             held = Observation("buckets with rows")
             (
-                rows.select(*self.schema.names, self.bucket().alias("bucket"))
+                rows.select(*self.stored.names, self.bucket().alias("bucket"))
                 .where(F.col("bucket").isin(sorted(buckets)))
                 .repartition("bucket")
                 .observe(held, F.collect_set("bucket").alias("held"))
@@ -114,7 +130,11 @@ class SegmentedTable:
 
 def differing_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], ignored: Sequence[str] = ()) -> DataFrame:
     """Distinct ``keys`` whose rows differ between two tables in any column but
-    the ``ignored`` ones; NULL equals NULL, and repeated rows count."""
+    the ``ignored`` ones; NULL equals NULL, and repeated rows count.
+
+    Rows are compared by sums of 64-bit hashes, so that only these are shuffled."""
     columns = [c for c in after.columns if c not in ignored]
-    signed = before.select(*columns, F.lit(-1).alias("_sign")).unionByName(after.select(*columns, F.lit(1).alias("_sign")))
-    return signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0").select(*keys).distinct()
+    # The hash skips NULLs, so it also takes where they are.
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+    signed = before.select(*keys, (-row).alias("_row")).unionByName(after.select(*keys, row.alias("_row")))
+    return signed.groupBy(*keys).agg(F.sum("_row").alias("_row")).where("_row <> 0").select(*keys)

@@ -10,11 +10,12 @@ those partitions of the landed rows, and written as a new table version.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayscope.functions import source_month
 from stayscope.operators import scd2
@@ -67,6 +68,12 @@ def each_delivery(handler: Callable[[DataFrame, str], None]) -> Callable:
     return run
 
 
+def staged_inputs(rows: DataFrame) -> DataFrame:
+    """Listing rows with only the columns that staging reads, so that a batch
+    kept in memory holds no descriptions."""
+    return rows.select(*staging.RAW_LISTING_COLUMNS, "INGESTED_AT")
+
+
 def run_batches(stream: DataFrame, handler: Callable, checkpoint: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.outputMode(mode)
@@ -152,15 +159,39 @@ def merge_listing_months(table: SegmentedTable, staged: DataFrame, note: str) ->
     return table.position(note)
 
 
+class ListingVersions(SegmentedTable):
+    """The listing history, of which only the rows that open a version are
+    stored, by the month they open in.
+
+    A version's end follows from the next one when a state is read. A new month
+    therefore adds its own versions and leaves the files of earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, months: StructType, buckets: int):
+        super().__init__(spark, root, months, history.LISTING_KEY, buckets, month="month_year")
+        self.schema = self._versions(spark.createDataFrame([], months)).schema
+
+    def opening(self, state: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The stored rows of a state, or of some of its buckets."""
+        return super().read(state, buckets)
+
+    def read(self, state: int | None = None) -> DataFrame:
+        """The whole history as it was in a state, the newest by default."""
+        return self._versions(self.opening(state))
+
+    def _versions(self, opening: DataFrame) -> DataFrame:
+        return scd2.versions(opening, history.LISTING_KEY, "month_year")
+
+
 class ListingHistoryStream:
     """The listing change history, kept as one readable state per delivery.
 
     A delivery is all rows that arrived at one time. The latest scrape of a
     listing and month can be chosen from the row kept so far and the new ones,
-    so only the stored listing-months of the delivery's buckets are read, never
-    earlier raw rows. Their versions are derived again, which also corrects the
-    months after a late row, and the buckets whose versions changed are
-    rewritten; all others keep their files.
+    so only the stored listing-months of the delivery's months are read, never
+    earlier raw rows. Which of them and of later months open a version is then
+    derived again, as a late row can change both, and the buckets in which that
+    made a difference are rewritten; all others keep their files.
 
     Both tables note the delivery with each state. After a stop within a
     delivery, each goes on from what it has recorded.
@@ -170,41 +201,53 @@ class ListingHistoryStream:
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self.checkpoint = f"{root}/_checkpoints/listing_history"
         self.months: SegmentedTable | None = None
-        self.history: SegmentedTable | None = None
+        self.history: ListingVersions | None = None
 
     def _open(self, rows: DataFrame) -> None:
         """Both tables, with the types that these listing rows lead to."""
-        months = staging.stage_listings(rows)
-        table = lambda name, df: SegmentedTable(self.spark, f"{self.root}/silver/{name}", df.schema, history.LISTING_KEY, self.buckets)
-        self.months = table("listing_months_stream", months)
-        self.history = table("listings_snapshot", history.listing_history_backfill(months))
+        schema = staging.stage_listings(rows).schema
+        self.months = SegmentedTable(
+            self.spark, f"{self.root}/silver/listing_months_stream", schema, history.LISTING_KEY, self.buckets, month="month_year"
+        )
+        self.history = ListingVersions(self.spark, f"{self.root}/silver/listings_snapshot", schema, self.buckets)
+
+    def _opening(self, state: int, earlier: set[int], later: set[int]) -> DataFrame:
+        """Rows of the buckets ``later`` that open a version. Of earlier months
+        only what versions depend on is read."""
+        before = self.months.read(state, earlier).select(*history.LISTING_KEY, "month_year", *history.LISTING_CHECKED)
+        series = self.months.read(state, later).withColumn("_later", F.lit(True)).unionByName(before, allowMissingColumns=True)
+        return scd2.starts(series, history.LISTING_KEY, "month_year", history.LISTING_CHECKED).where("_later").drop("_later")
 
     def _deliver(self, rows: DataFrame, note: str) -> None:
         if self.history.position(note) is not None:
             return
         state = merge_listing_months(self.months, staging.stage_listings(rows), note)
-        buckets = self.months.changed_buckets(state - 1, state)
-        fresh = history.listing_history_backfill(self.months.read(state, buckets))
-        changed = differing_keys(self.history.read(buckets=buckets), fresh, history.LISTING_KEY)
-        self.history.replace(fresh, self.history.touched(changed), note)
+        earlier, later = self.months.other_months(self.months.changed_buckets(state - 1, state), state)
+        fresh = self._opening(state, earlier, later).persist()
+        try:
+            changed = differing_keys(self.history.opening(buckets=later), fresh, [*history.LISTING_KEY, "month_year"])
+            self.history.replace(fresh, self.history.touched(changed), note)
+        finally:
+            fresh.unpersist()
 
     def run(self, rows: DataFrame) -> None:
         self._open(rows)
-        run_batches(rows, persisted(each_delivery(self._deliver)), self.checkpoint)
+        run_batches(staged_inputs(rows), persisted(each_delivery(self._deliver)), self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
     def deliveries(self) -> DataFrame:
         """Per delivery: the history's rows after it, and the listings whose
-        versions it changed, from the stored states. Comparing two states reads
-        only the segments that they don't share."""
+        versions it changed, from the stored states. Versions change only with
+        the rows that open them, and comparing two states reads only the
+        segments that they don't share."""
         out = []
         for state, (note, _) in enumerate(self.history.states()):
             buckets = self.history.changed_buckets(state - 1, state)
-            changed = differing_keys(self.history.read(state - 1, buckets), self.history.read(state, buckets), history.LISTING_KEY, ignored=["scd_id"])
+            changed = differing_keys(self.history.opening(state - 1, buckets), self.history.opening(state, buckets), history.LISTING_KEY)
             out.append(
-                self.history.read(state).agg(F.count("*").alias("history_rows"))
+                self.history.opening(state).agg(F.count("*").alias("history_rows"))
                 .join(changed.agg(F.count("*").alias("changed_listings")))
                 .select(F.lit(note).cast("timestamp").alias("delivered_at"), "history_rows", "changed_listings")
             )

@@ -110,3 +110,15 @@ def test_a_late_row_rewrites_one_bucket(spark, deliveries, tmp_path):
     each_delivery(job._deliver)(late.withColumn("INGESTED_AT", F.lit(times[0] + dt.timedelta(days=50))), 1)
     assert len(job.history.changed_buckets(0, 1)) == 1
     assert job.deliveries().orderBy("delivered_at").collect()[1].changed_listings == 1
+
+
+def test_a_new_month_leaves_the_files_of_earlier_months(spark, deliveries, tmp_path):
+    raw, times = deliveries
+    job = ListingHistoryStream(spark, f"{tmp_path}/h", buckets=2)
+    job._open(raw)
+    each_delivery(job._deliver)(raw.where(F.col("INGESTED_AT") <= F.lit(times[1])), 0)
+    for table in (job.months, job.history):
+        (_, first), (_, second) = table.states()
+        assert first.items() < second.items()
+    # Versions that the second month ended are in those files, too.
+    assert job.history.read().where("valid_to is not null").count() > 0
