@@ -14,7 +14,7 @@ from stayscope.plans import history, models, staging
 from stayscope.plans.checks import DECLARED_CHECKS
 from stayscope.sources.segments import SegmentedTable
 from stayscope.sources.tables import publish
-from stayscope.streaming.listings import each_delivery, merge_listing_months, persisted, run_batches
+from stayscope.streaming.listings import each_delivery, merge_listing_months, persisted, run_batches, staged_inputs
 
 KEY = ["model", "column_name", "check"]
 # Checks whose tables don't change with the listings.
@@ -25,11 +25,11 @@ class QualityReportStream:
     """One report per delivery over all rows so far, without reading earlier
     rows again.
 
-    Two tables are kept by listing: the latest scrape of each month, and how
+    Two tables are kept: the latest scrape of each listing and month, and how
     many rows a listing has and how many of them lack a price. All that must be
-    unique is so per listing, and a listing lies in one bucket. The failures of
-    different buckets therefore add up, and a delivery changes the report by
-    the failures of its buckets after it less those before.
+    unique is so per listing and month, or per listing, and these lie in one
+    bucket. The failures of different buckets therefore add up, and a delivery
+    changes the report by the failures of its buckets after it less those before.
     """
 
     def __init__(self, spark: SparkSession, root: str, lookups: dict[str, DataFrame], buckets: int = 32):
@@ -89,12 +89,14 @@ class QualityReportStream:
 
     def run(self, rows: DataFrame) -> None:
         self.open(rows)
-        run_batches(rows, persisted(each_delivery(self._deliver)), self.checkpoint)
+        run_batches(staged_inputs(rows), persisted(each_delivery(self._deliver)), self.checkpoint)
 
     def open(self, rows: DataFrame) -> None:
         """The kept listing-months, with the types that these rows lead to."""
         schema = staging.stage_listings(rows).schema
-        self.months = SegmentedTable(self.spark, f"{self.root}/silver/listing_months_checked", schema, history.LISTING_KEY, self.buckets)
+        self.months = SegmentedTable(
+            self.spark, f"{self.root}/silver/listing_months_checked", schema, history.LISTING_KEY, self.buckets, month="month_year"
+        )
 
     def result(self) -> DataFrame:
         """The reports of all deliveries."""
