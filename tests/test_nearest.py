@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from stayscope import jobs
-from stayscope.operators.nearest import nearest
+from stayscope.operators.nearest import nearest, nearest_lists
 from stayscope.plans.location import listing_positions
 from stayscope.sources.tables import read_table
 
@@ -56,6 +56,34 @@ def test_nearest_equal_all_pairs(spark, k):
     assert found == all_pairs(points, k)
 
 
+@pytest.fixture
+def small_tiles(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_lists_are_whole_where_neighbours_lie_in_other_tiles(spark, small_tiles):
+    points = world(3) + [(3000 + i, -33.9, 151.2, "a") for i in range(200)]
+    df = spark.createDataFrame(points, "id long, latitude double, longitude double, kind string")
+    rows = nearest_lists(df, df, 10, within=["kind"]).collect()
+    assert len(rows) == len(points)
+    found = {(r.id, r.kind): [(n.metres, n.id) for n in r.near] for r in rows}
+    expected = all_pairs(points, 10)
+    assert found == {(i, kind): expected.get((i, kind), []) for i, _, _, kind in points}
+
+
+def test_other_points_than_queries_and_no_groups(spark, small_tiles):
+    points, queries = world(4), [(5000 + i, lat, lon) for i, lat, lon, _ in world(5)]
+    both = [(i, (lat, lon)) for i, lat, lon, _ in points]
+    df = spark.createDataFrame(points, "id long, latitude double, longitude double, kind string")
+    asked = spark.createDataFrame(queries, "id long, latitude double, longitude double")
+    found = defaultdict(list)
+    for r in nearest(asked, df, 3).orderBy("place").collect():
+        found[r.id].append((r.metres, r.point.id))
+    assert found == {i: sorted((metres((lat, lon), at), j) for j, at in both)[:3] for i, lat, lon in queries}
+
+
 def test_comparable_listings_equal_all_pairs(spark, data_root):
     source = f"{data_root}/sf0.001"
     at = {r[0]: (r.latitude, r.longitude) for r in listing_positions(read_table(spark, source, "listing_scrapes")).collect()}
