@@ -212,9 +212,10 @@ class ListingHistoryStream:
         self.history = ListingVersions(self.spark, f"{self.root}/silver/listings_snapshot", schema, self.buckets)
 
     def _opening(self, state: int, earlier: set[int], later: set[int]) -> DataFrame:
-        """Rows of the buckets ``later`` that open a version. Of earlier months
-        only what versions depend on is read."""
-        before = self.months.read(state, earlier).select(*history.LISTING_KEY, "month_year", *history.LISTING_CHECKED)
+        """Rows of the buckets ``later`` that open a version. Of earlier months,
+        only the rows that opened one are read: the last of them has the checked
+        values of all that follow it."""
+        before = self.history.opening(buckets=earlier).select(*history.LISTING_KEY, "month_year", *history.LISTING_CHECKED)
         series = self.months.read(state, later).withColumn("_later", F.lit(True)).unionByName(before, allowMissingColumns=True)
         return scd2.starts(series, history.LISTING_KEY, "month_year", history.LISTING_CHECKED).where("_later").drop("_later")
 

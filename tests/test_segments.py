@@ -122,3 +122,15 @@ def test_a_new_month_leaves_the_files_of_earlier_months(spark, deliveries, tmp_p
         assert first.items() < second.items()
     # Versions that the second month ended are in those files, too.
     assert job.history.read().where("valid_to is not null").count() > 0
+
+
+def test_a_new_month_reads_no_listing_months_of_earlier_ones(spark, deliveries, tmp_path, monkeypatch):
+    raw, times = deliveries
+    job = ListingHistoryStream(spark, f"{tmp_path}/h", buckets=2)
+    job._open(raw)
+    each_delivery(job._deliver)(raw.where(F.col("INGESTED_AT") == F.lit(times[0])), 0)
+    earlier, taken, read = set(job.months.states()[0][1]), set(), job.months.read
+    monkeypatch.setattr(job.months, "read", lambda state=None, buckets=None: taken.update(buckets) or read(state, buckets))
+    each_delivery(job._deliver)(raw.where(F.col("INGESTED_AT") == F.lit(times[1])), 1)
+    assert taken and not taken & earlier
+    assert_same_rows(spark_rows(job.history.read()), spark_rows(expected_history(raw, times[1]).select(*job.history.schema.names)))
