@@ -62,7 +62,9 @@ class ListingSilenceStream:
         self.newest = newest
 
     def run(self, rows: DataFrame) -> None:
-        run_batches(rows, persisted(each_delivery(self._deliver)), self.checkpoint)
+        # A batch is kept in memory, so it holds only what is read of it.
+        seen = rows.select("LISTING_ID", "SOURCE_FILE", "INGESTED_AT")
+        run_batches(seen, persisted(each_delivery(self._deliver)), self.checkpoint)
 
     def result(self) -> DataFrame:
         """All alerts so far."""

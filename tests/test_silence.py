@@ -52,3 +52,14 @@ def test_alerts_equal_a_replay_with_stops(spark, tmp_path, monkeypatch, seed):
     each_delivery(job._deliver)(table, 1)
     found = [tuple(r) for r in job.result().collect()]
     assert sorted(found) == [(i, date(last), date(newest), at) for i, last, newest, at in expected([d for d in deliveries if d[1]])]
+
+
+def test_batches_in_memory_hold_only_what_is_read(spark, tmp_path, monkeypatch):
+    # A made-up delivery with a column that no alert needs.
+    rows = [(1, "listings/01_2020.csv", dt.datetime(2020, 2, 1), "long text")]
+    table = spark.createDataFrame(rows, "LISTING_ID long, SOURCE_FILE string, INGESTED_AT timestamp_ntz, DESCRIPTION string")
+    table.write.parquet(f"{tmp_path}/in")
+    job, columns = ListingSilenceStream(spark, f"{tmp_path}/w", buckets=1), []
+    monkeypatch.setattr(job, "_deliver", lambda batch, note: columns.append(batch.columns))
+    job.run(spark.readStream.schema(table.schema).parquet(f"{tmp_path}/in"))
+    assert columns == [["LISTING_ID", "SOURCE_FILE", "INGESTED_AT"]]
