@@ -44,6 +44,13 @@ def read_landed(spark: SparkSession, landed_root: str, months: list | None = Non
     return spark.read.option("basePath", landed_root).parquet(*paths).drop("batch_id")
 
 
+def landed_months(spark: SparkSession, landed_root: str, batch_id: int) -> list:
+    """Months that a landed micro-batch has rows for. They are in the names of
+    its folders, so no column is read."""
+    rows = spark.read.schema("month_year date").parquet(f"{landed_root}/batch_id={batch_id}")
+    return [r[0] for r in rows.where("month_year is not null").distinct().collect()]
+
+
 def persisted(handler: Callable) -> Callable:
     """Run a micro-batch handler on the batch kept in memory, since it reads the batch more than once."""
 
@@ -124,8 +131,9 @@ class NeighbourhoodMartStream:
         self.profile = bounded_broadcast(publish(profile, root, "gold", "dim_lga_profile"))
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read only here: its rows are wide, too wide to keep in memory.
         land_batch(batch, batch_id, self.landed)
-        touched = [r[0] for r in batch.select(source_month("SOURCE_FILE")).distinct().collect() if r[0] is not None]
+        touched = landed_months(self.spark, self.landed, batch_id)
         if not touched:
             return
         raw = read_landed(self.spark, self.landed, touched).drop("month_year")
@@ -140,7 +148,7 @@ class NeighbourhoodMartStream:
         self.mart.write(marts.finish_neighbourhood(stored), note=f"batch {batch_id}")
 
     def run(self, rows: DataFrame) -> None:
-        run_batches(rows, persisted(self._batch), self.checkpoint)
+        run_batches(rows, self._batch, self.checkpoint)
 
     def result(self) -> DataFrame:
         return self.mart.latest()

@@ -14,7 +14,7 @@ from stayscope import jobs
 from stayscope.plans import history, models
 from stayscope.sources.landing import CsvFile, land_listing_files
 from stayscope.sources.tables import read_table
-from stayscope.streaming import ingest
+from stayscope.streaming import ingest, listings
 from stayscope.streaming.ingest import IncrementalIngest
 from stayscope.streaming.listings import HISTORY_OUTPUT, ListingHistoryStream, LoadAudit, NeighbourhoodMartStream
 from tests.compare import assert_same_rows, spark_rows
@@ -56,6 +56,30 @@ def test_streamed_mart_equals_batch_mart(spark, data_root, deliveries):
     assert_same_rows(spark_rows(job.result().select(*expected.columns)), spark_rows(expected))
 
 
+def test_streamed_mart_lands_whole_rows_without_keeping_them_in_memory(spark, data_root, deliveries, tmp_path, monkeypatch):
+    schema, files = deliveries
+    source = f"{data_root}/{SCALE}"
+    (tmp_path / "in").mkdir()
+    shutil.copy(files[0], tmp_path / "in" / "delivery-0.parquet")
+    land, kept = listings.land_batch, []
+
+    def watched(batch, *args):
+        kept.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk)
+        land(batch, *args)
+
+    monkeypatch.setattr(listings, "land_batch", watched)
+    job = NeighbourhoodMartStream(spark, f"{tmp_path}/w", jobs.staged_suburbs(spark, source), jobs.lga_profile(spark, source))
+    opened = lambda: spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+    job.run(opened())
+    months = job.result().select("month_year").distinct().count()
+    # A delivery without rows changes nothing.
+    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    job.run(opened())
+    assert kept == [False, False]
+    assert job.result().select("month_year").distinct().count() == months > 0
+    assert set(listings.read_landed(spark, job.landed).columns) == {*schema.names, "month_year"}
+
+
 def test_streamed_history_equals_backfill(spark, data_root, deliveries):
     schema, files = deliveries
     job = ListingHistoryStream(spark, tempfile.mkdtemp(prefix="history-"))
